@@ -8,6 +8,8 @@ anchor-like text inside them never becomes a card.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,20 @@ def anchors(clean_html: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(clean_html, F.lit("")), F.lit(ANCHOR), 0)
 
 
+def listing_anchor_pattern(href_part: str = ".htm") -> str:
+    """Anchors whose first href attribute value contains ``href_part``."""
+    part = re.escape(href_part)
+    value = (rf'"[^"]*{part}[^"]*"|\'[^\']*{part}[^\']*\'|[^\s"\'>]*{part}[^\s"\'>]*')
+    return rf"(?is)<a\b(?=[^>]*?\shref\s*=\s*(?:{value}))[^>]*>.*?</a\s*>"
+
+
+def listing_anchors(clean_html: Column, href_part: str = ".htm") -> Column:
+    """The page's listing anchors in document order, in one regex pass."""
+    return F.regexp_extract_all(
+        F.coalesce(clean_html, F.lit("")), F.lit(listing_anchor_pattern(href_part)), 0
+    )
+
+
 def _numeric_entity_decoder(radix: int):
     def decode(acc: Column, entity: Column) -> Column:
         digits = F.regexp_extract(entity, r"([0-9A-Fa-f]+);", 1)

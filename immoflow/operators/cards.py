@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from immoflow import config
 from immoflow.functions import cards as fc
 from immoflow.functions.text import lines
+from immoflow.operators.parallelism import spread
 
 
 def skip_bad_cards(cards: DataFrame) -> DataFrame:
@@ -43,8 +44,11 @@ def parsed_columns(category: str = "category", href: str = "href",
     ]
 
 
-def parse_cards(cards: DataFrame, *keep: str) -> DataFrame:
-    """Parse each card into the staging columns; ``keep`` columns lead."""
+def parse_cards(cards: DataFrame, *keep: str, key: str | None = None) -> DataFrame:
+    """Parse each card into the staging columns; ``keep`` columns lead.
+    With ``key``, rows are first spread over all cores on that column."""
+    if key is not None:
+        cards = spread(cards, key)
     return cards.select(*keep, *parsed_columns())
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from immoflow import config
 from immoflow.functions import html
 from immoflow.operators.joins import broadcast_if_within
+from immoflow.operators.parallelism import spread
 
 PAGE_PARAM = r"^[^?#]*\?(?:[^#]*?&)?p=([^&#]*)"
 
@@ -47,9 +48,8 @@ def label_pages(pages: DataFrame, catalog: DataFrame, max_pages: int = config.MA
 def with_page_cards(pages: DataFrame, href_part: str = ".htm") -> DataFrame:
     """Add ``cards``: the page's listing anchors in document order, ignoring
     script, style and comment content."""
-    found = html.anchors(html.strip_noise(F.col("html")))
-    return pages.withColumn(
-        "cards", F.filter(found, lambda a: html.is_listing_anchor(a, href_part))
+    return spread(pages, "page_id").withColumn(
+        "cards", html.listing_anchors(html.strip_noise(F.col("html")), href_part)
     )
 
 

@@ -46,7 +46,7 @@ def cards_to_staging(cards: DataFrame, offset: int, run_ts: dt.datetime,
     (increasing with ``order``) and ``scraped_at = run_ts``. Repeated cards
     are staged repeatedly."""
     readable = card_ops.filter_listing_links(card_ops.skip_bad_cards(cards))
-    parsed = card_ops.parse_cards(readable, *order)
+    parsed = card_ops.parse_cards(readable, *order, key=order[0])
     with_ids = assign_ids(parsed, list(order), offset)
     return with_ids.select(
         "id", *config.RAW_TEXT_COLUMNS,

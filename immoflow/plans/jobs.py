@@ -139,7 +139,7 @@ def _readable_cards(spark, data_dir) -> DataFrame:
 
 
 def parse_cards(spark, data_dir):
-    return card_ops.parse_cards(_readable_cards(spark, data_dir))
+    return card_ops.parse_cards(_readable_cards(spark, data_dir), key="card_id")
 
 
 def page_yield(spark, data_dir):

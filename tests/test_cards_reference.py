@@ -1,0 +1,80 @@
+"""Card jobs against the plain-Python rules, over whole card tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from immoflow.plans import jobs
+from tests import python_reference as ref
+from tests.compare import assert_same_rows, rows_of
+from tests.conftest import data_dir
+
+FOLDERS = ("sf0.01", "odd")
+
+SINGLE = {
+    "extract_title": ref.title,
+    "extract_price": ref.price,
+    "extract_surface": ref.surface,
+    "extract_rooms": ref.rooms,
+    "extract_bathrooms": ref.bathrooms,
+    "extract_floor": ref.floor,
+    "extract_date_text": ref.date_text,
+}
+
+
+def _cards(spark, folder):
+    return spark.read.parquet(f"{data_dir(folder)}/listing_cards.parquet").collect()
+
+
+def _distinct(cards):
+    seen = {}
+    for c in cards:
+        seen.setdefault(c["card_id"], c)
+    return list(seen.values())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(SINGLE))
+def test_single_field(spark, name, folder):
+    cards = _distinct(_cards(spark, folder))
+    expected = [(c["card_id"], SINGLE[name](c["card_text"])) for c in cards]
+    assert_same_rows(rows_of(getattr(jobs, name)(spark, data_dir(folder))), expected,
+                     context=name)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_location(spark, folder):
+    cards = _distinct(_cards(spark, folder))
+    expected = [(c["card_id"], *ref.location(c["card_text"])) for c in cards]
+    assert_same_rows(rows_of(jobs.extract_location(spark, data_dir(folder))), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_lines_and_repair(spark, folder):
+    cards = _distinct(_cards(spark, folder))
+    assert_same_rows(rows_of(jobs.card_lines(spark, data_dir(folder))),
+                     [(c["card_id"], ref.lines(c["card_text"])) for c in cards])
+    assert_same_rows(rows_of(jobs.repair_date_text(spark, data_dir(folder))),
+                     [(c["card_id"], ref.date_posted(c["card_text"], c["date_hint"])) for c in cards])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_parse_cards(spark, folder):
+    cards = _cards(spark, folder)
+    readable = [c for c in cards if c["href"] is not None and c["card_text"] is not None
+                and ("/vi/" in c["href"] or ".htm" in c["href"])]
+    expected = [ref.parse_card(c["category"], c["href"], c["card_text"], c["date_hint"])
+                for c in readable]
+    assert_same_rows(rows_of(jobs.parse_cards(spark, data_dir(folder))), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_extract_cards_and_hints(spark, folder):
+    pages = spark.read.parquet(f"{data_dir(folder)}/result_pages.parquet").collect()
+    expected_cards, expected_hints = [], []
+    for p in pages:
+        for pos, href, text, hint in ref.page_cards(p["url"], p["html"]):
+            expected_cards.append((p["page_id"], pos, href, text))
+            expected_hints.append((p["page_id"], pos, hint))
+    assert_same_rows(rows_of(jobs.extract_cards(spark, data_dir(folder))), expected_cards)
+    assert_same_rows(rows_of(jobs.extract_date_hint(spark, data_dir(folder))), expected_hints)
