@@ -14,11 +14,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from immoflow import config
-from immoflow.functions.text import lines, strip
+from immoflow.functions.text import lines, literal_map, strip
 
 NOISE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
 ANCHOR = r"(?is)<a\b[^>]*>.*?</a\s*>"
-HREF_ATTR = r"""(?is)^<a\b[^>]*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+HREF_ATTR = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 ANCHOR_SHELL = r"(?is)^<a\b[^>]*>|</a\s*>$"
 LINE_TAGS = r"(?i)</?(?:p|div|li|span|br)\b[^>]*>"
 ANY_TAG = r"<[^>]*>"
@@ -59,34 +59,43 @@ def listing_anchors(clean_html: Column, href_part: str = ".htm") -> Column:
     )
 
 
-def _numeric_entity_decoder(radix: int):
-    def decode(acc: Column, entity: Column) -> Column:
-        digits = F.regexp_extract(entity, r"([0-9A-Fa-f]+);", 1)
-        code_point = F.lpad(F.conv(digits, radix, 16), 8, "0")
-        return F.replace(acc, entity, F.decode(F.unhex(code_point), "UTF-32"))
-    return decode
+ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+
+def _entity_map() -> Column:
+    return literal_map(config.HTML_ENTITIES)
+
+
+def _code_point_text(digits: Column, radix: int) -> Column:
+    return F.decode(F.unhex(F.lpad(F.conv(digits, radix, 16), 8, "0")), "UTF-32")
+
+
+def _decoded(entity: Column) -> Column:
+    body = F.regexp_extract(entity, r"^&#?[xX]?([0-9A-Za-z]+);$", 1)
+    return (
+        F.when(entity.rlike(r"^&#[xX]"), _code_point_text(body, 16))
+        .when(entity.startswith("&#"), _code_point_text(body, 10))
+        .otherwise(F.coalesce(F.try_element_at(_entity_map(), body), entity))
+    )
 
 
 def decode_entities(text: Column) -> Column:
     """Decode numeric entities and the named ones of ``config.HTML_ENTITIES``.
 
-    ``&amp;`` is decoded last so that an escaped entity stays literal text.
+    Entities are found once, in the original text, and each distinct one is
+    replaced; ``&amp;`` is replaced last, so an escaped entity such as
+    ``&amp;eacute;`` stays literal text. Pass a column reference: ``text`` is
+    used twice.
     """
-    out = text
-    for pattern, radix in ((r"&#([0-9]{1,7});", 10), (r"&#[xX]([0-9A-Fa-f]{1,6});", 16)):
-        found = F.array_distinct(F.regexp_extract_all(out, F.lit(pattern), 0))
-        out = F.aggregate(found, out, _numeric_entity_decoder(radix))
-    for name, char in config.HTML_ENTITIES:
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
-    return F.when(text.contains("&"), out).otherwise(text)
+    found = F.array_remove(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), 0)), "&amp;")
+    decoded = F.aggregate(found, text, lambda acc, e: F.replace(acc, e, _decoded(e)))
+    return F.replace(decoded, F.lit("&amp;"), F.lit("&"))
 
 
 def raw_href(anchor: Column) -> Column:
-    """The anchor's href attribute value as written (quotes removed)."""
-    v = F.regexp_extract(anchor, HREF_ATTR, 1)
-    quoted = F.substring(v, 1, 1).isin('"', "'")
-    return F.when(quoted, v.substr(F.lit(2), F.length(v) - 2)).otherwise(v)
+    """The anchor's first href attribute value as written, quotes removed."""
+    values = [F.regexp_extract(anchor, HREF_ATTR, i) for i in (1, 2, 3)]
+    return F.concat(*values)
 
 
 def href_value(anchor: Column) -> Column:
@@ -115,7 +124,8 @@ def resolve_url(href: Column, page_url: Column) -> Column:
     )
 
 
-def _inner(anchor: Column) -> Column:
+def anchor_inner(anchor: Column) -> Column:
+    """The anchor's content without its own tags."""
     return F.regexp_replace(anchor, ANCHOR_SHELL, "")
 
 
@@ -123,21 +133,16 @@ def markup_text(fragment: Column) -> Column:
     """Visible text of an HTML fragment: block tags become line breaks, other
     tags and attribute values disappear, entities are decoded, each line is
     stripped and blank lines are dropped."""
-    broken = F.regexp_replace(fragment, LINE_TAGS, "\n")
-    bare = F.regexp_replace(broken, ANY_TAG, "")
+    bare = F.regexp_replace(F.regexp_replace(fragment, LINE_TAGS, "\n"), ANY_TAG, "")
     return F.array_join(lines(decode_entities(bare)), "\n")
 
 
-def anchor_text(anchor: Column) -> Column:
-    return markup_text(_inner(anchor))
-
-
-def anchor_date_hint(anchor: Column) -> Column:
-    """Text of the first element inside the card whose own text mentions
-    'il y a' (case-sensitive), else 'Date Unknown'."""
-    found = F.regexp_extract(_inner(anchor), DATE_ELEMENT, 3)
-    return F.when(found != "", markup_text(found)).otherwise(F.lit(config.NO_DATE))
+def date_element(inner: Column) -> Column:
+    """Markup of the first element inside the card whose own text mentions
+    'il y a' (case-sensitive), from that text to the element's end; '' if none."""
+    return F.regexp_extract(inner, DATE_ELEMENT, 3)
 
 
-def is_listing_anchor(anchor: Column, href_part: str = ".htm") -> Column:
-    return href_value(anchor).contains(href_part)
+def date_hint(element: Column) -> Column:
+    """Text of the date element, or 'Date Unknown' when there is none."""
+    return F.when(element != "", markup_text(element)).otherwise(F.lit(config.NO_DATE))

@@ -39,3 +39,17 @@ def first_or(arr: Column, default: str) -> Column:
 
 def last_or(arr: Column, default: str) -> Column:
     return F.coalesce(F.try_element_at(arr, F.lit(-1)), F.lit(default))
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literal_map(pairs) -> Column:
+    """A constant map built from (key, value) pairs in one SQL expression."""
+    items = []
+    for key, value in pairs:
+        items.append(sql_string(key))
+        items.append(sql_string(value) if isinstance(value, str) else repr(value))
+    return F.expr(f"map({', '.join(items)})")

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from immoflow import config, schemas
-from immoflow.functions.text import WS
+from immoflow.functions.text import WS, literal_map
 
 PHONE = r"[0-9]{10}"
 INTEGER_TEXT = rf"(?U)^{WS}*([+-]?[0-9]+){WS}*\z"
@@ -55,11 +55,11 @@ def price_per_m2(price_dh: Column, surface_m2: Column) -> Column:
 
 
 def _month_map() -> Column:
-    pairs = []
-    for names in (config.FRENCH_MONTHS, config.ENGLISH_MONTHS):
-        for number, name in enumerate(names, start=1):
-            pairs += [F.lit(name), F.lit(number)]
-    return F.create_map(*pairs)
+    return literal_map(
+        (name, number)
+        for names in (config.FRENCH_MONTHS, config.ENGLISH_MONTHS)
+        for number, name in enumerate(names, start=1)
+    )
 
 
 def resolve_day_month(text: Column, as_of: dt.date) -> Column:

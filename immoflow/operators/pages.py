@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from immoflow import config
 from immoflow.functions import html
+from immoflow.functions.text import strip
 from immoflow.operators.joins import broadcast_if_within
 from immoflow.operators.parallelism import spread
 
@@ -54,17 +55,29 @@ def with_page_cards(pages: DataFrame, href_part: str = ".htm") -> DataFrame:
 
 
 def explode_cards(pages_with_cards: DataFrame, *keep: str) -> DataFrame:
-    """One row per card: position from 0, absolute href, text and date hint."""
+    """One row per card: position from 0, absolute href, text and date hint.
+
+    Built in steps that name their intermediate values, so each regex runs
+    once per card."""
     exploded = pages_with_cards.select(
         "page_id", "url", *keep, F.posexplode("cards").alias("card_pos", "_anchor")
     )
-    return exploded.select(
-        "page_id",
-        *keep,
-        F.col("card_pos").cast("int").alias("card_pos"),
-        html.resolve_url(html.href_value(F.col("_anchor")), F.col("url")).alias("href"),
-        html.anchor_text(F.col("_anchor")).alias("card_text"),
-        html.anchor_date_hint(F.col("_anchor")).alias("date_hint"),
+    parts = exploded.select(
+        "page_id", "url", *keep, F.col("card_pos").cast("int").alias("card_pos"),
+        html.raw_href(F.col("_anchor")).alias("_raw_href"),
+        html.anchor_inner(F.col("_anchor")).alias("_inner"),
+    )
+    decoded = parts.select(
+        "page_id", "url", *keep, "card_pos",
+        strip(html.decode_entities(F.col("_raw_href"))).alias("_href"),
+        html.markup_text(F.col("_inner")).alias("card_text"),
+        html.date_element(F.col("_inner")).alias("_date_element"),
+    )
+    return decoded.select(
+        "page_id", *keep, "card_pos",
+        html.resolve_url(F.col("_href"), F.col("url")).alias("href"),
+        "card_text",
+        html.date_hint(F.col("_date_element")).alias("date_hint"),
     )
 
 
