@@ -68,7 +68,9 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
         fences = cleaning.batch_fences(typed, min_price, k)
         stored_links = cleaning.stored_link_set(store.read(CLEAN))
         classified = cleaning.classify(typed, fences, stored_links, min_price)
-        added = store.append(CLEAN, cleaning.to_clean_rows(classified, run_ts))
+        # Clean rows keep their staging id, so a replayed load is skipped by id
+        # (rows without a link could not be recognised otherwise).
+        added = store.insert_if_absent(CLEAN, cleaning.to_clean_rows(classified, run_ts), ["id"])
         fences.unpersist()
         return added
     finally:
