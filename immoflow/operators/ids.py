@@ -1,8 +1,10 @@
 """Dense, gap-free 64-bit ids in a given order, without a global window.
 
-Rows are range-partitioned and sorted on the order columns; each partition
-numbers its rows locally, and a prefix sum over the partition sizes (one row
-per partition) gives every partition its starting id. Both branches read the
+Rows are range-partitioned and sorted on the order columns plus a tiebreaker
+(the row's position in its input partition), so many rows sharing one key
+are split over several ranges instead of one task; each partition numbers
+its rows locally, and a prefix sum over the partition sizes (one row per
+partition) gives every partition its starting id. Both branches read the
 same range shuffle, so sizes and numbering agree.
 """
 
@@ -20,9 +22,11 @@ def assign_ids(df: DataFrame, order: list[str], offset: int, id_col: str = "id",
     ``order`` get consecutive ids in an unspecified order."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*order, "_tie"]
     tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
@@ -41,7 +45,7 @@ def assign_ids(df: DataFrame, order: list[str], offset: int, id_col: str = "id",
     numbered = tagged.join(F.broadcast(starts), "_part").withColumn(
         id_col, F.lit(offset) + F.col("_start") + F.col("_idx") + F.lit(1)
     )
-    return numbered.drop("_mid", "_part", "_idx", "_start")
+    return numbered.drop("_tie", "_mid", "_part", "_idx", "_start")
 
 
 def id_offset(*tables: DataFrame, id_col: str = "id") -> int:

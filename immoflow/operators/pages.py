@@ -54,16 +54,20 @@ def with_page_cards(pages: DataFrame, href_part: str = ".htm") -> DataFrame:
     )
 
 
-def explode_cards(pages_with_cards: DataFrame, *keep: str) -> DataFrame:
-    """One row per card: position from 0, absolute href, text and date hint.
+def explode_anchors(pages_with_cards: DataFrame, *keep: str) -> DataFrame:
+    """One row per listing anchor with its position from 0 (no parsing yet)."""
+    return pages_with_cards.select(
+        "page_id", "url", *keep, F.posexplode("cards").alias("card_pos", "_anchor")
+    ).withColumn("card_pos", F.col("card_pos").cast("int"))
+
+
+def parse_anchors(anchors: DataFrame, *keep: str) -> DataFrame:
+    """Absolute href, text and date hint of each anchor row.
 
     Built in steps that name their intermediate values, so each regex runs
     once per card."""
-    exploded = pages_with_cards.select(
-        "page_id", "url", *keep, F.posexplode("cards").alias("card_pos", "_anchor")
-    )
-    parts = exploded.select(
-        "page_id", "url", *keep, F.col("card_pos").cast("int").alias("card_pos"),
+    parts = anchors.select(
+        "page_id", "url", *keep, "card_pos",
         html.raw_href(F.col("_anchor")).alias("_raw_href"),
         html.anchor_inner(F.col("_anchor")).alias("_inner"),
     )
@@ -81,6 +85,11 @@ def explode_cards(pages_with_cards: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def explode_cards(pages_with_cards: DataFrame, *keep: str) -> DataFrame:
+    """One row per card: position from 0, absolute href, text and date hint."""
+    return parse_anchors(explode_anchors(pages_with_cards, *keep), *keep)
+
+
 def extract_cards(pages: DataFrame, href_part: str = ".htm") -> DataFrame:
     """page_id, card_pos, href, card_text for every listing anchor."""
     return explode_cards(with_page_cards(pages, href_part)).select(

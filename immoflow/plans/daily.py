@@ -42,13 +42,14 @@ class RunReport:
 
 def cards_to_staging(cards: DataFrame, offset: int, run_ts: dt.datetime,
                      order: tuple[str, ...] = ("card_id",)) -> DataFrame:
-    """Parse readable listing cards into staged rows with ids above ``offset``
-    (increasing with ``order``) and ``scraped_at = run_ts``. Repeated cards
-    are staged repeatedly."""
-    readable = card_ops.filter_listing_links(card_ops.skip_bad_cards(cards))
-    parsed = card_ops.parse_cards(readable, *order, key=order[0])
-    with_ids = assign_ids(parsed, list(order), offset)
-    return with_ids.select(
+    """Parse readable listing cards into staged rows with unique ids above
+    ``offset`` (increasing with ``order``) and ``scraped_at = run_ts``.
+    Repeated cards are staged repeatedly. Ids are given before parsing, so
+    the range sampling behind them reads the raw cards only; unreadable
+    cards leave gaps."""
+    with_ids = assign_ids(cards, list(order), offset)
+    readable = card_ops.filter_listing_links(card_ops.skip_bad_cards(with_ids))
+    return card_ops.parse_cards(readable, "id").select(
         "id", *config.RAW_TEXT_COLUMNS,
         cleaning.run_ts_literal(run_ts).alias("scraped_at"),
     )

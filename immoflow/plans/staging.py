@@ -1,5 +1,5 @@
 """Stored results pages to staged rows: label pages, cut each category at its
-first empty page, cut cards out of the kept pages, parse them, assign ids.
+first empty page, cut cards out of the kept pages, assign ids, parse them.
 
 Card extraction scans each page once: the page-level card arrays are written
 to the run's folder, and both the empty-page cut and the card rows read them.
@@ -22,9 +22,9 @@ from immoflow.sources.scratch import materialize
 
 def pages_to_staging(pages: DataFrame, catalog: DataFrame, offset: int, run_ts: dt.datetime,
                      work_dir: str, max_pages: int = config.MAX_PAGES) -> DataFrame:
-    """Staged rows (15 columns) for the cards of the kept pages, ids above
-    ``offset`` increasing with (page_id, card_pos). A page fetched twice
-    yields its cards twice."""
+    """Staged rows (15 columns) for the cards of the kept pages, unique ids
+    above ``offset`` increasing with (page_id, card_pos). A page fetched
+    twice yields its cards twice."""
     catalog_rows = catalog.count()
     labelled = page_ops.label_pages(pages, catalog, max_pages, catalog_rows)
     with_cards = page_ops.with_page_cards(labelled).select(
@@ -32,10 +32,13 @@ def pages_to_staging(pages: DataFrame, catalog: DataFrame, offset: int, run_ts:
     )
     with_cards = materialize(with_cards, f"{work_dir}/page_cards")
     kept = page_ops.cut_at_empty_page(with_cards, catalog_rows)
-    cards = page_ops.explode_cards(kept, "category", "page_no")
+    # Ids are given to the raw anchors, so the range sampling behind them
+    # never runs the card parsing; dropped cards leave gaps.
+    anchors = assign_ids(page_ops.explode_anchors(kept, "category", "page_no"),
+                         ["page_id", "card_pos"], offset)
+    cards = page_ops.parse_anchors(anchors, "category", "page_no", "id")
     readable = card_ops.filter_listing_links(card_ops.skip_bad_cards(cards))
-    parsed = card_ops.parse_cards(readable, "page_id", "card_pos")
-    numbered = assign_ids(parsed, ["page_id", "card_pos"], offset)
-    return numbered.select(
+    parsed = card_ops.parse_cards(readable, "id")
+    return parsed.select(
         "id", *config.RAW_TEXT_COLUMNS, run_ts_literal(run_ts).alias("scraped_at")
     )

@@ -139,3 +139,16 @@ def test_model_beats_mean_on_holdout(spark, sf001):
     sse_mean = sum((a - mean) ** 2 for a in actual)
     assert all(math.isfinite(r["predicted_price_per_m2"]) for r in rows)
     assert sse_model < sse_mean
+
+
+def test_assign_ids_splits_a_hot_key(spark):
+    # A third of the rows share one key.
+    rows = [(7,)] * 300 + [(k,) for k in range(600)]
+    df = spark.createDataFrame(rows, "k long").repartition(4)
+    numbered = assign_ids(df, ["k"], 0, partitions=8)
+    ids = sorted(r["id"] for r in numbered.collect())
+    assert ids == list(range(1, 901))
+    per_part = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_part) < 300
+    order = sorted((r["id"], r["k"]) for r in numbered.collect())
+    assert [k for _, k in order] == sorted(k for (k,) in rows)
