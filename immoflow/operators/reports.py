@@ -247,3 +247,48 @@ def staging_marker_profile(raw: DataFrame, columns=config.RAW_TEXT_COLUMNS) -> D
         "r.column_name", F.col("_total").alias("total_rows"),
         "r.null_values", "r.na_values", "r.empty_values", "r.blank_values",
     )
+
+
+def district_price_trend(clean: DataFrame) -> DataFrame:
+    """Per city, district (filled) and announcement month: listings, mean
+    price per m², and the change from the district's previous month with
+    listings. The lag runs over one row per district and month."""
+    d = F.col("announcement_date")
+    monthly = (
+        clean.where(F.col("city").isNotNull() & d.isNotNull())
+        .select("city", fw.fill_district(F.col("district")).alias("district"),
+                (F.year(d) * 100 + F.month(d)).alias("month_key"), "price_per_m2")
+        .groupBy("city", "district", "month_key")
+        .agg(F.count(F.lit(1)).alias("listings"),
+             F.avg("price_per_m2").cast("double").alias("avg_price_m2"))
+    )
+    previous = F.lag("avg_price_m2").over(
+        Window.partitionBy("city", "district").orderBy("month_key"))
+    return monthly.select(
+        "city", "district",
+        (F.col("month_key") / 100).cast("int").alias("year"),
+        (F.col("month_key") % 100).cast("int").alias("month"),
+        "listings", "avg_price_m2",
+        (F.col("avg_price_m2") - previous).alias("change_from_previous"),
+    )
+
+
+AGE_BUCKETS = ((0, 7, "0-7 days"), (8, 30, "8-30 days"), (31, 90, "31-90 days"),
+               (91, None, "over 90 days"))
+
+
+def listing_age_profile(clean: DataFrame, as_of) -> DataFrame:
+    """Per category: clean listings by days between announcement and the run
+    date, in four buckets; listings dated after the run date form their own
+    bucket."""
+    age = F.datediff(F.lit(as_of), F.col("announcement_date"))
+    bucket = F.when(age < 0, F.lit("in the future"))
+    for low, high, label in AGE_BUCKETS:
+        cond = age >= low if high is None else age.between(low, high)
+        bucket = bucket.when(cond, F.lit(label))
+    return clean.where(F.col("announcement_date").isNotNull()).groupBy(
+        "category", bucket.alias("age_bucket")
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("price_per_m2").cast("double").alias("avg_price_m2"),
+    )

@@ -496,3 +496,11 @@ def daily_listing_run(spark, data_dir):
     daily.run_cards(store, _t(spark, data_dir, "listing_cards"), AS_OF, RUN_TS,
                     f"{store.root}/backup", f"{store.root}/export")
     return store.read(CLEAN)
+
+
+def district_price_trend(spark, data_dir):
+    return reports.district_price_trend(_clean(spark, data_dir))
+
+
+def listing_age_profile(spark, data_dir):
+    return reports.listing_age_profile(_clean(spark, data_dir), AS_OF)
