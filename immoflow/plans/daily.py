@@ -13,11 +13,12 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from immoflow import config
 from immoflow.operators import cards as card_ops
-from immoflow.operators import cleaning, warehouse
+from immoflow.operators import cleaning, reports, warehouse
 from immoflow.operators.ids import assign_ids, id_offset
 from immoflow.operators.typed import type_listings
 from immoflow.sources import csv_io
@@ -38,6 +39,7 @@ class RunReport:
     export_rows: int | None = None
     export_error: str | None = None
     purged_rows: int | None = None
+    key_violations: int | None = None
 
 
 def cards_to_staging(cards: DataFrame, offset: int, run_ts: dt.datetime,
@@ -78,6 +80,18 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
         typed.unpersist()
 
 
+def record_key_violations(store: ListingStore, load_id: str) -> int:
+    """Check the clean table's keys before the warehouse is written and keep
+    the violations (NULL or repeated ids, repeated links, NULL cities) with
+    the run; returns how many were found. A NULL city is then skipped by the
+    location dimension while its fact stays."""
+    violations = reports.check_keys(store.read(CLEAN)).withColumn("load_id", F.lit(load_id))
+    obs = Observation(f"keys_{load_id}")
+    store.write_extra("checks.key_violations",
+                      violations.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return int(obs.get["rows"])
+
+
 def load_warehouse(store: ListingStore) -> dict:
     """Extend the dimensions insert-only, then replace fact and features, all
     from the whole clean table. A NULL city is never a location key."""
@@ -99,7 +113,7 @@ def load_warehouse(store: ListingStore) -> dict:
 def run_batch(store: ListingStore, batch: DataFrame, as_of: dt.date, run_ts: dt.datetime,
               backup_dir: str, export_dir: str, load_id: str | None = None,
               on_staged: Callable[[ListingStore], None] | None = None,
-              purge: bool = True) -> RunReport:
+              purge: bool = True, check_keys: bool = True) -> RunReport:
     """One daily run over a batch of staged rows (15 staging columns).
 
     ``on_staged`` runs between staging and cleaning, for callers that check
@@ -113,6 +127,8 @@ def run_batch(store: ListingStore, batch: DataFrame, as_of: dt.date, run_ts: dt.
     if on_staged is not None:
         on_staged(store)
     report.clean_rows_added = clean_staged(store, as_of, run_ts)
+    if check_keys:
+        report.key_violations = record_key_violations(store, report.load_id)
     loaded = load_warehouse(store)
     report.fact_rows = loaded.pop(FACT)
     report.feature_rows = loaded.pop(FEATURES)

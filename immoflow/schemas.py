@@ -74,6 +74,10 @@ VALIDATION_RESULTS = _struct(
     ("checked_at", T.TimestampNTZType()),
 )
 
+KEY_VIOLATIONS = _struct(
+    ("key_name", _S), ("key_value", _S), ("problem", _S), ("rows", _L), ("load_id", _S),
+)
+
 # Schemas of the given input tables, by table name.
 INPUT_TABLES = {
     "category_catalog": CATEGORY_CATALOG,

@@ -71,6 +71,8 @@ class ListingStore:
             return QUARANTINE_SCHEMA
         if table == "checks.validation_results":
             return schemas.VALIDATION_RESULTS
+        if table == "checks.key_violations":
+            return schemas.KEY_VIOLATIONS
         return LAYERS[layer][name]
 
     def tables(self) -> list[str]:
