@@ -9,17 +9,6 @@ NO_DATE = "Date Unknown"  # the card shows no relative date
 UNKNOWN_DISTRICT = "Unknown"  # a NULL district as the warehouse shows it
 PHONE_MARKER = "[PHONE_REDACTED]"
 
-# Categories collected by the daily run, in collection order ("Autre" is known
-# to the catalog but not collected).
-COLLECTED_CATEGORIES = (
-    "Appartement",
-    "Villa_Riad",
-    "Maison",
-    "Bureau_Plateau",
-    "Commerce",
-    "Terrain_Ferme",
-)
-
 MAX_PAGES = 50  # results pages read per category
 MIN_PRICE = 100000  # prices at or below this are not listings for sale
 IQR_K = 1.5  # fence width in interquartile ranges

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from immoflow import config
-from immoflow.functions.text import WS, WS_CHARS, first_or, last_or, strip
+from immoflow.functions.text import WS, WS_CHARS, first_or, last_or, lines, strip
 
 # Title: from the first size, room or floor fragment to the end of the line.
 TITLE_CUT = rf"(?iUd)[0-9]+{WS}*(?:m²|ch|sdb|étage).*"
@@ -25,6 +25,11 @@ BATHROOMS = rf"(?iU)([0-9]+){WS}*(?:sdb|salles?{WS}*de{WS}*bain)"
 FLOOR = rf"(?iU)([0-9]+){WS}*[ée]tage"
 
 
+def card_lines(text: Column) -> Column:
+    """The card's non-blank lines, each stripped of Unicode white space."""
+    return lines(text)
+
+
 def _first_digits(text: Column, pattern: str) -> Column:
     found = F.regexp_extract(F.coalesce(text, F.lit("")), pattern, 1)
     return F.when(found != "", found).otherwise(F.lit(config.NOT_FOUND))

@@ -163,6 +163,12 @@ def run_ts_literal(run_ts: dt.datetime) -> Column:
     return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def stamp_audit(df: DataFrame, name: str, run_ts: dt.datetime) -> DataFrame:
+    """Add an audit timestamp column (``scraped_at`` or ``cleaned_at``) set to
+    the run time; the rules never read it."""
+    return df.withColumn(name, run_ts_literal(run_ts))
+
+
 def to_clean_rows(classified: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Kept rows in the clean table's layout."""
     kept = classified.where(F.col("reason") == KEPT)

@@ -138,6 +138,18 @@ class ListingStore:
         ).parquet(f"{self.path(STAGING)}/load={load_id}")
         return int(obs.get["rows"])
 
+    def scan_layer(self, table: str) -> DataFrame:
+        """Full scan of a layer table (same as :meth:`read`)."""
+        return self.read(table)
+
+    def append_staging(self, df: DataFrame, load_id: str) -> int:
+        """Append parsed rows to staging as one load, duplicates included."""
+        return self.stage_load(df, load_id)
+
+    def replace_table(self, table: str, df: DataFrame) -> int:
+        """Empty a table and reload it (same as :meth:`replace`)."""
+        return self.replace(table, df)
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one staged load."""
         return self.spark.read.schema(self.schema(STAGING)).parquet(
