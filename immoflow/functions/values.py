@@ -32,8 +32,7 @@ def redact_phones(title: Column) -> Column:
 def parse_price(price: Column) -> Column:
     """All ASCII digits of the text as a whole number; none (or over 20) is NULL."""
     digits = F.regexp_replace(price, "[^0-9]", "")
-    n = F.length(digits)
-    return F.when((n >= 1) & (n <= 20), digits.try_cast(schemas.PRICE))
+    return F.when(F.length(digits) <= 20, digits.try_cast(schemas.PRICE))
 
 
 def parse_count(value: Column) -> Column:
@@ -74,25 +73,16 @@ def resolve_day_month(text: Column, as_of: dt.date) -> Column:
     return F.when(text.rlike(DAY_MONTH), F.try_to_date(iso, "yyyy-M-d"))
 
 
-def _joined_digits(text: Column) -> Column:
+def joined_digits(text: Column) -> Column:
     """All ASCII digits of the text read as one number; NULL when there are
-    none, and NULL when above 999,999,999 (no such offset gives a valid date)."""
-    digits = F.regexp_replace(F.regexp_replace(text, "[^0-9]", ""), "^0+(?=[0-9])", "")
-    return F.when((F.length(digits) >= 1) & (F.length(digits) <= 9), digits.try_cast("int"))
+    none or when they exceed the 32-bit range (no such offset is a date)."""
+    return F.regexp_replace(text, "[^0-9]", "").try_cast("int")
 
 
-def resolve_relative_date(text: Column, as_of: dt.date) -> Column:
-    """Announcement date from French relative text, relative to ``as_of``.
-
-    The first rule that applies wins (substring tests ignore case): minutes or
-    hours give the run date; 'jour' subtracts N days and 'mois' N calendar
-    months, N being all the digits of the text joined ('aujourd'hui' has none,
-    so it is NULL); a leading 'day month' is read by :func:`resolve_day_month`;
-    anything else, NULL included, is the run date. Dates before year 1 are NULL.
-    """
-    low = F.lower(text)
+def relative_date_from_parts(text: Column, low: Column, n: Column, as_of: dt.date) -> Column:
+    """:func:`resolve_relative_date` from the text, its lower-case form and
+    its joined digits, each given as a column so it is computed once."""
     run_date = F.lit(as_of)
-    n = _joined_digits(text)
     max_days = (as_of - dt.date(1, 1, 1)).days
     max_months = (as_of.year - 1) * 12 + (as_of.month - 1)
     days_back = F.when(n <= max_days, F.date_sub(run_date, n))
@@ -104,3 +94,15 @@ def resolve_relative_date(text: Column, as_of: dt.date) -> Column:
         .when(text.rlike(DAY_MONTH_START), resolve_day_month(text, as_of))
         .otherwise(run_date)
     )
+
+
+def resolve_relative_date(text: Column, as_of: dt.date) -> Column:
+    """Announcement date from French relative text, relative to ``as_of``.
+
+    The first rule that applies wins (substring tests ignore case): minutes or
+    hours give the run date; 'jour' subtracts N days and 'mois' N calendar
+    months, N being all the digits of the text joined ('aujourd'hui' has none,
+    so it is NULL); a leading 'day month' is read by :func:`resolve_day_month`;
+    anything else, NULL included, is the run date. Dates before year 1 are NULL.
+    """
+    return relative_date_from_parts(text, F.lower(text), joined_digits(text), as_of)

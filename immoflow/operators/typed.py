@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from immoflow.functions import values as fv
+from immoflow.operators.parallelism import spread
 
 
 def type_listings(raw: DataFrame, as_of: dt.date, keep_raw: tuple[str, ...] = ()) -> DataFrame:
@@ -15,8 +16,15 @@ def type_listings(raw: DataFrame, as_of: dt.date, keep_raw: tuple[str, ...] = ()
     district and link unchanged; ``details`` and ``scraped_at`` dropped.
 
     ``keep_raw`` names staged columns to carry along as ``raw_<name>``.
+    The regex typing is spread over all cores when the scan has few
+    partitions.
     """
-    return raw.select(
+    prepared = spread(raw, "id").select(
+        "*",
+        F.lower(F.col("date_posted")).alias("_low"),
+        fv.joined_digits(F.col("date_posted")).alias("_n"),
+    )
+    return prepared.select(
         "id",
         "category",
         fv.redact_phones(F.col("title")).alias("title"),
@@ -28,7 +36,8 @@ def type_listings(raw: DataFrame, as_of: dt.date, keep_raw: tuple[str, ...] = ()
         fv.parse_count(F.col("bathrooms")).alias("bathrooms"),
         fv.parse_count(F.col("floor")).alias("floor"),
         fv.property_age(F.col("build_year")).alias("property_age_years"),
-        fv.resolve_relative_date(F.col("date_posted"), as_of).alias("announcement_date"),
+        fv.relative_date_from_parts(F.col("date_posted"), F.col("_low"), F.col("_n"), as_of)
+        .alias("announcement_date"),
         "link",
         *[F.col(c).alias(f"raw_{c}") for c in keep_raw],
     )

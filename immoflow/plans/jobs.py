@@ -231,8 +231,7 @@ def price_per_m2(spark, data_dir):
 
 
 def resolve_relative_date(spark, data_dir):
-    return _raw(spark, data_dir).select(
-        "id", fv.resolve_relative_date(F.col("date_posted"), AS_OF).alias("announcement_date"))
+    return _typed(spark, data_dir).select("id", "announcement_date")
 
 
 def resolve_day_month(spark, data_dir):
