@@ -129,12 +129,23 @@ def anchor_inner(anchor: Column) -> Column:
     return F.regexp_replace(anchor, ANCHOR_SHELL, "")
 
 
+def bare_markup(fragment: Column) -> Column:
+    """The fragment with block tags as line breaks and every other tag removed
+    (entities still encoded)."""
+    return F.regexp_replace(F.regexp_replace(fragment, LINE_TAGS, "\n"), ANY_TAG, "")
+
+
+def visible_text(bare: Column) -> Column:
+    """Decoded text of :func:`bare_markup` output, lines stripped, blank lines
+    dropped, joined by line breaks. Pass a column reference."""
+    return F.array_join(lines(decode_entities(bare)), "\n")
+
+
 def markup_text(fragment: Column) -> Column:
     """Visible text of an HTML fragment: block tags become line breaks, other
     tags and attribute values disappear, entities are decoded, each line is
     stripped and blank lines are dropped."""
-    bare = F.regexp_replace(F.regexp_replace(fragment, LINE_TAGS, "\n"), ANY_TAG, "")
-    return F.array_join(lines(decode_entities(bare)), "\n")
+    return visible_text(bare_markup(fragment))
 
 
 def date_element(inner: Column) -> Column:

@@ -22,10 +22,12 @@ def filter_listing_links(cards: DataFrame) -> DataFrame:
 
 
 def parsed_columns(category: str = "category", href: str = "href",
-                   text: str = "card_text", hint: str = "date_hint") -> list:
-    """The 13 staged text columns as expressions over a card row."""
+                   text: str = "card_text", hint: str = "date_hint",
+                   card_lines: str | None = None) -> list:
+    """The 13 staged text columns as expressions over a card row;
+    ``card_lines`` names a column already holding the card's lines."""
     t = F.col(text)
-    card_lines = lines(t)
+    card_lines = F.col(card_lines) if card_lines else lines(t)
     city, district = fc.extract_location(t)
     return [
         F.col(category).alias("category"),
@@ -49,7 +51,8 @@ def parse_cards(cards: DataFrame, *keep: str, key: str | None = None) -> DataFra
     With ``key``, rows are first spread over all cores on that column."""
     if key is not None:
         cards = spread(cards, key)
-    return cards.select(*keep, *parsed_columns())
+    with_lines = cards.select("*", lines(F.col("card_text")).alias("_lines"))
+    return with_lines.select(*keep, *parsed_columns(card_lines="_lines"))
 
 
 def distinct_cards(cards: DataFrame, *cols: str) -> DataFrame:

@@ -71,11 +71,16 @@ def parse_anchors(anchors: DataFrame, *keep: str) -> DataFrame:
         html.raw_href(F.col("_anchor")).alias("_raw_href"),
         html.anchor_inner(F.col("_anchor")).alias("_inner"),
     )
-    decoded = parts.select(
+    bare = parts.select(
+        "page_id", "url", *keep, "card_pos", "_raw_href",
+        html.bare_markup(F.col("_inner")).alias("_bare"),
+        html.date_element(F.col("_inner")).alias("_date_element"),
+    )
+    decoded = bare.select(
         "page_id", "url", *keep, "card_pos",
         strip(html.decode_entities(F.col("_raw_href"))).alias("_href"),
-        html.markup_text(F.col("_inner")).alias("card_text"),
-        html.date_element(F.col("_inner")).alias("_date_element"),
+        html.visible_text(F.col("_bare")).alias("card_text"),
+        "_date_element",
     )
     return decoded.select(
         "page_id", *keep, "card_pos",
