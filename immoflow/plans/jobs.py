@@ -71,52 +71,62 @@ def _distinct_cards(spark, data_dir, *cols) -> DataFrame:
 
 
 def card_lines(spark, data_dir):
+    """Each distinct card's non-blank lines, stripped of Unicode white space."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", lines(F.col("card_text")).alias("lines"))
 
 
 def extract_title(spark, data_dir):
+    """Each card's title: its first line cut before any size, room or floor fragment."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_title(lines(F.col("card_text"))).alias("title"))
 
 
 def extract_price(spark, data_dir):
+    """Each card's price text: digits and spaces before the first 'DH', spaces removed."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_price(F.col("card_text")).alias("price"))
 
 
 def extract_location(spark, data_dir):
+    """Each card's city and district from its first 'dans City, District' phrase."""
     cards = _distinct_cards(spark, data_dir, "card_text")
     city, district = fc.extract_location(F.col("card_text"))
     return cards.select("card_id", city.alias("city"), district.alias("district"))
 
 
 def extract_surface(spark, data_dir):
+    """Each card's surface text: ASCII digits right before the first 'm²'."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_surface(F.col("card_text")).alias("surface"))
 
 
 def extract_rooms(spark, data_dir):
+    """Each card's room count text: digits before the first 'chambre', any case."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_rooms(F.col("card_text")).alias("rooms"))
 
 
 def extract_bathrooms(spark, data_dir):
+    """Each card's bathroom count text: digits before 'sdb' or 'salle(s) de bain'."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_bathrooms(F.col("card_text")).alias("bathrooms"))
 
 
 def extract_floor(spark, data_dir):
+    """Each card's floor text: digits before 'étage' or 'etage', any case."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_floor(F.col("card_text")).alias("floor"))
 
 
 def extract_date_text(spark, data_dir):
+    """Each card's date text: its last non-blank line."""
     return _distinct_cards(spark, data_dir, "card_text").select(
         "card_id", fc.extract_date_text(lines(F.col("card_text"))).alias("date_text"))
 
 
 def repair_date_text(spark, data_dir):
+    """Each card's date, taken from the page's date hint when the last line is the price."""
     cards = _distinct_cards(spark, data_dir, "card_text", "date_hint")
     date_text = fc.extract_date_text(lines(F.col("card_text")))
     return cards.select(
@@ -124,11 +134,13 @@ def repair_date_text(spark, data_dir):
 
 
 def skip_bad_cards(spark, data_dir):
+    """Landed cards that can be read: href and text present (empty text kept)."""
     return card_ops.skip_bad_cards(_t(spark, data_dir, "listing_cards")).select(
         "card_id", "href", "card_text")
 
 
 def filter_listing_links(spark, data_dir):
+    """Landed cards whose href looks like a listing ('/vi/' or '.htm')."""
     return card_ops.filter_listing_links(_t(spark, data_dir, "listing_cards")).select(
         "card_id", "href")
 
@@ -139,14 +151,17 @@ def _readable_cards(spark, data_dir) -> DataFrame:
 
 
 def parse_cards(spark, data_dir):
+    """Readable landed cards parsed into the 13 staged text columns."""
     return card_ops.parse_cards(_readable_cards(spark, data_dir), key="card_id")
 
 
 def page_yield(spark, data_dir):
+    """Listings per category and results page, each card id counted once."""
     return page_ops.page_yield(_readable_cards(spark, data_dir))
 
 
 def assign_ids(spark, data_dir):
+    """Gap-free ids for every landed card row in card order, after every stored id."""
     offset = id_offset(_t(spark, data_dir, "raw_listings"), _t(spark, data_dir, "stored_listings"))
     cards = _t(spark, data_dir, "listing_cards").select("card_id")
     return number_rows(cards, ["card_id"], offset).select("card_id", "id")
@@ -160,18 +175,22 @@ def _labelled(spark, data_dir) -> DataFrame:
 
 
 def label_pages(spark, data_dir):
+    """Category and page number of each stored results page (catalog pages 1 to 50)."""
     return _labelled(spark, data_dir).select("page_id", "category", "page_no")
 
 
 def extract_cards(spark, data_dir):
+    """Listing anchors of every stored page: position, absolute link and visible text."""
     return page_ops.extract_cards(_t(spark, data_dir, "result_pages"))
 
 
 def extract_date_hint(spark, data_dir):
+    """Date hint of every listing anchor: the first element mentioning 'il y a'."""
     return page_ops.extract_date_hints(_t(spark, data_dir, "result_pages"))
 
 
 def cut_at_empty_page(spark, data_dir):
+    """Labelled pages before each category's first page without cards."""
     catalog = _t(spark, data_dir, "category_catalog")
     rows = catalog.count()
     labelled = page_ops.label_pages(_t(spark, data_dir, "result_pages"), catalog, catalog_rows=rows)
@@ -198,18 +217,22 @@ def _raw(spark, data_dir) -> DataFrame:
 
 
 def type_listings(spark, data_dir):
+    """The staged batch typed in one pass: redacted title, numbers, age and date."""
     return _typed(spark, data_dir)
 
 
 def redact_phones(spark, data_dir):
+    """Staged titles trimmed, with every run of ten digits redacted."""
     return _raw(spark, data_dir).select("id", fv.redact_phones(F.col("title")).alias("title"))
 
 
 def parse_price(spark, data_dir):
+    """Staged prices as whole numbers from their ASCII digits."""
     return _raw(spark, data_dir).select("id", fv.parse_price(F.col("price")).alias("price_dh"))
 
 
 def parse_counts(spark, data_dir):
+    """Staged surface, rooms, bathrooms and floor as integers (unreadable ones NULL)."""
     return _raw(spark, data_dir).select(
         "id",
         fv.parse_count(F.col("surface")).alias("surface_m2"),
@@ -220,21 +243,25 @@ def parse_counts(spark, data_dir):
 
 
 def property_age(spark, data_dir):
+    """Staged property ages against the fixed base year, from four-digit build years."""
     return _raw(spark, data_dir).select(
         "id", fv.property_age(F.col("build_year")).alias("property_age_years"))
 
 
 def price_per_m2(spark, data_dir):
+    """Exact decimal price per m² of every staged row."""
     raw = _raw(spark, data_dir)
     return raw.select("id", fv.price_per_m2(
         fv.parse_price(F.col("price")), fv.parse_count(F.col("surface"))).alias("price_per_m2"))
 
 
 def resolve_relative_date(spark, data_dir):
+    """Announcement date of every staged row from its relative date text."""
     return _typed(spark, data_dir).select("id", "announcement_date")
 
 
 def resolve_day_month(spark, data_dir):
+    """Dates of staged 'day month' texts ('5 mars', '12 March') in the run year."""
     return _raw(spark, data_dir).select(
         "id", fv.resolve_day_month(F.col("date_posted"), AS_OF).alias("day_month_date"))
 
@@ -242,36 +269,44 @@ def resolve_day_month(spark, data_dir):
 # -- cleaning ----------------------------------------------------------------------
 
 def category_quartiles(spark, data_dir):
+    """Exact interpolated p25 and p75 of prices above the floor per staged category."""
     return cleaning.category_quartiles(_typed(spark, data_dir))
 
 
 def approx_category_quartiles(spark, data_dir):
+    """Approximate p25 and p75 per staged category, for very large batches."""
     return cleaning.approx_category_quartiles(_typed(spark, data_dir))
 
 
 def iqr_fences(spark, data_dir):
+    """Lower and upper price fences per staged category (1.5 IQR around the quartiles)."""
     return cleaning.iqr_fences(cleaning.category_quartiles(_typed(spark, data_dir)))
 
 
 def category_fence_report(spark, data_dir):
+    """Per staged category: quartiles, fences and priced rows below, within, above."""
     return cleaning.fence_report(_typed(spark, data_dir))
 
 
 def filter_outliers(spark, data_dir):
+    """Typed staged rows priced within their category's fences."""
     typed = _typed(spark, data_dir)
     return cleaning.filter_outliers(typed, cleaning.batch_fences(typed)).select(
         "id", "category", "price_dh")
 
 
 def filter_valid(spark, data_dir):
+    """Typed staged rows with a price, a positive surface and a date."""
     return cleaning.filter_valid(_typed(spark, data_dir)).select("id")
 
 
 def filter_price_floor(spark, data_dir):
+    """Typed staged rows priced strictly above 100,000."""
     return cleaning.filter_price_floor(_typed(spark, data_dir)).select("id", "price_dh")
 
 
 def filter_surface_rules(spark, data_dir):
+    """Typed staged rows with a surface plausible for their category."""
     return cleaning.filter_surface_rules(_typed(spark, data_dir)).select(
         "id", "category", "surface_m2")
 
@@ -283,14 +318,17 @@ def _classified(spark, data_dir, keep_raw=()) -> DataFrame:
 
 
 def dedup_by_link(spark, data_dir):
+    """Rows passing every filter, one per link (lowest id), NULL links all kept."""
     return cleaning.dedup_by_link(_classified(spark, data_dir)).select("id", "link")
 
 
 def clean_listings_batch(spark, data_dir):
+    """The rows one staged batch adds to the clean table."""
     return cleaning.to_clean_rows(_classified(spark, data_dir), RUN_TS)
 
 
 def cleaning_rejects_by_reason(spark, data_dir):
+    """Staged rows per first failing cleaning rule, and how many were kept."""
     return cleaning.rejects_by_reason(_classified(spark, data_dir))
 
 
@@ -307,28 +345,34 @@ def quarantine_rejected_rows(spark, data_dir):
 
 
 def new_vs_known_links(spark, data_dir):
+    """Per staged category: rows, distinct links, links already stored, new links."""
     return reports.new_vs_known_links(
         _raw(spark, data_dir), cleaning.stored_link_set(_t(spark, data_dir, "stored_listings")))
 
 
 def stored_link_price_drift(spark, data_dir):
+    """Staged links already stored, with stored and staged prices."""
     return reports.stored_link_price_drift(_raw(spark, data_dir),
                                            _t(spark, data_dir, "stored_listings"))
 
 
 def duplicate_link_report(spark, data_dir):
+    """Links on two or more staged rows, with copies and distinct prices."""
     return reports.duplicate_link_report(_raw(spark, data_dir))
 
 
 def staging_marker_profile(spark, data_dir):
+    """Per staged text column: NULLs, 'N/A' markers, empty and blank values."""
     return reports.staging_marker_profile(_raw(spark, data_dir))
 
 
 def approx_distinct_links(spark, data_dir):
+    """Approximate distinct links per staged category from a mergeable sketch."""
     return reports.approx_distinct_links(_raw(spark, data_dir))
 
 
 def shared_phone_clusters(spark, data_dir):
+    """Staged links connected through shared phone numbers, with cluster ids."""
     return phone_clusters(_raw(spark, data_dir), run_folder(spark, "phone_clusters"))
 
 
@@ -339,11 +383,13 @@ def _clean(spark, data_dir) -> DataFrame:
 
 
 def fill_district(spark, data_dir):
+    """Each clean row's district as the warehouse shows it (NULL as 'Unknown')."""
     return _clean(spark, data_dir).select(
         "id", fw.fill_district(F.col("district")).alias("district"))
 
 
 def date_key(spark, data_dir):
+    """Each clean row's yyyyMMdd date key."""
     return _clean(spark, data_dir).select(
         "id", fw.date_key(F.col("announcement_date")).alias("date_key"))
 
@@ -358,12 +404,14 @@ def dim_localisation(spark, data_dir):
 
 
 def dim_temps(spark, data_dir):
+    """Date dimension rows for every observed announcement date, written insert-only."""
     store = _seeded_store(spark, data_dir, "dim_temps")
     store.append(DIM_DATE, warehouse.new_dates(store.read(CLEAN), store.read(DIM_DATE)))
     return store.read(DIM_DATE)
 
 
 def dim_categories(spark, data_dir):
+    """Category dimension rows, written insert-only."""
     store = _seeded_store(spark, data_dir, "dim_categories")
     store.append(DIM_CATEGORY,
                  warehouse.new_categories(store.read(CLEAN), store.read(DIM_CATEGORY)))
@@ -371,12 +419,14 @@ def dim_categories(spark, data_dir):
 
 
 def fact_listings(spark, data_dir):
+    """The fact table rebuilt in full from the clean table."""
     store = _seeded_store(spark, data_dir, "fact_listings")
     store.replace(FACT, warehouse.fact_listings(store.read(CLEAN)))
     return store.read(FACT)
 
 
 def feature_table(spark, data_dir):
+    """The flat feature table rebuilt in full from the clean table."""
     store = _seeded_store(spark, data_dir, "feature_table")
     store.replace(FEATURES, warehouse.feature_table(store.read(CLEAN)))
     return store.read(FEATURES)
@@ -390,29 +440,35 @@ def load_star_schema(spark, data_dir):
 
 
 def district_price_report(spark, data_dir):
+    """Listings and rounded mean price per m² per city and district."""
     return reports.district_price_report(_clean(spark, data_dir))
 
 
 def layer_counts(spark, data_dir):
+    """Row counts of the clean layer and the fact table built from it."""
     clean = _clean(spark, data_dir)
     return reports.layer_counts(clean, warehouse.fact_listings(clean))
 
 
 def district_missing_rate(spark, data_dir):
+    """Per city: facts, facts with an 'Unknown' district, and their share."""
     return reports.district_missing_rate(warehouse.fact_listings(_clean(spark, data_dir)))
 
 
 def orphaned_facts(spark, data_dir):
+    """Facts whose city and district have no location dimension row."""
     return reports.orphaned_facts(warehouse.fact_listings(_clean(spark, data_dir)),
                                   _t(spark, data_dir, "known_locations"))
 
 
 def price_sanity(spark, data_dir):
+    """Min, max and mean price of the fact and feature tables."""
     clean = _clean(spark, data_dir)
     return reports.price_sanity(warehouse.fact_listings(clean), warehouse.feature_table(clean))
 
 
 def check_keys(spark, data_dir):
+    """Key violations of the clean table: NULL or repeated ids, repeated links, NULL cities."""
     return reports.check_keys(_clean(spark, data_dir))
 
 
@@ -429,18 +485,22 @@ def validation_suite(spark, data_dir):
 
 
 def monthly_category_prices(spark, data_dir):
+    """Listings and mean price per m² by announcement month and category."""
     return reports.monthly_category_prices(_clean(spark, data_dir))
 
 
 def top_districts_per_city(spark, data_dir):
+    """The three priciest districts per m² of each city (five listings or more)."""
     return reports.top_districts_per_city(_clean(spark, data_dir))
 
 
 def city_price_m2_quartiles(spark, data_dir):
+    """Exact p25, median and p75 of price per m² per city."""
     return reports.city_price_m2_quartiles(_clean(spark, data_dir))
 
 
 def approx_city_price_m2_median(spark, data_dir):
+    """Approximate median price per m² per city."""
     return reports.approx_city_price_m2_median(_clean(spark, data_dir))
 
 
@@ -483,6 +543,7 @@ def backup_raw_csv(spark, data_dir):
 
 
 def export_clean_csv(spark, data_dir):
+    """Overwrite a clean CSV export with the whole clean table; returns rows written."""
     store = _store(spark, "clean_export")
     written = csv_io.export_clean_csv(_clean(spark, data_dir), f"{store.root}/export")
     return spark.createDataFrame([(written,)], "rows_written bigint")
@@ -498,8 +559,10 @@ def daily_listing_run(spark, data_dir):
 
 
 def district_price_trend(spark, data_dir):
+    """Monthly listings and mean price per m² per district, with the change from the previous month."""
     return reports.district_price_trend(_clean(spark, data_dir))
 
 
 def listing_age_profile(spark, data_dir):
+    """Clean listings per category by days since announcement."""
     return reports.listing_age_profile(_clean(spark, data_dir), AS_OF)
