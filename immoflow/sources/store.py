@@ -90,8 +90,9 @@ class ListingStore:
         return created
 
     def _write_empty(self, table: str) -> None:
-        empty = self.spark.createDataFrame([], self.schema(table))
-        empty.coalesce(1).write.mode("overwrite").parquet(self.path(table))
+        columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        empty = self.spark.range(0, numPartitions=1).select(*columns)
+        empty.write.mode("overwrite").parquet(self.path(table))
 
     # -- reads ----------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
