@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from immoflow.plans import jobs
-from tests import python_reference as ref
+from tests import plain_rules as ref
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
