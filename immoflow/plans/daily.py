@@ -72,8 +72,12 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
         stored_links = cleaning.stored_link_set(store.read(CLEAN))
         classified = cleaning.classify(typed, fences, stored_links, min_price)
         # Clean rows keep their staging id, so a replayed load is skipped by id
-        # (rows without a link could not be recognised otherwise).
-        added = store.insert_if_absent(CLEAN, cleaning.to_clean_rows(classified, run_ts), ["id"])
+        # (rows without a link could not be recognised otherwise). Only stored
+        # ids from the lowest staged id up can conflict, which prunes the scan.
+        lowest = typed.agg(F.min("id")).first()[0]
+        added = store.insert_if_absent(
+            CLEAN, cleaning.to_clean_rows(classified, run_ts), ["id"],
+            stored_filter=F.col("id") >= F.lit(lowest) if lowest is not None else None)
         fences.unpersist()
         return added
     finally:

@@ -124,11 +124,15 @@ class ListingStore:
         ).parquet(self.path(table))
         return int(obs.get["rows"])
 
-    def insert_if_absent(self, table: str, df: DataFrame, keys: list[str]) -> int:
+    def insert_if_absent(self, table: str, df: DataFrame, keys: list[str],
+                         stored_filter=None) -> int:
         """Add rows whose key is not stored yet; stored rows are never changed
-        and a NULL key never conflicts. Returns rows added."""
-        stored_keys = self.read(table).select(*keys)
-        return self.append(table, df.join(stored_keys, keys, "left_anti"))
+        and a NULL key never conflicts. ``stored_filter`` narrows the stored
+        rows that can conflict (it reaches the scan). Returns rows added."""
+        stored = self.read(table)
+        if stored_filter is not None:
+            stored = stored.where(stored_filter)
+        return self.append(table, df.join(stored.select(*keys), keys, "left_anti"))
 
     def stage_load(self, df: DataFrame, load_id: str) -> int:
         """Write one load of staged rows; writing the same load again replaces
