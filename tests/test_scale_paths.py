@@ -152,3 +152,59 @@ def test_assign_ids_splits_a_hot_key(spark):
     assert max(r["count"] for r in per_part) < 300
     order = sorted((r["id"], r["k"]) for r in numbered.collect())
     assert [k for _, k in order] == sorted(k for (k,) in rows)
+
+
+def _union_find_clusters(rows):
+    import re
+
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for link, title, details in rows:
+        if link is None:
+            continue
+        for phone in re.findall(r"(?<![0-9])[0-9]{10}(?![0-9])", (title or "") + "\n" + (details or "")):
+            find(link)
+            if phone in owner:
+                a, b = find(owner[phone]), find(link)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[phone] = link
+    comps = {}
+    for node in list(parent):
+        comps.setdefault(find(node), []).append(node)
+    return [(n, min(m), len(m)) for m in comps.values() if len(m) >= 2 for n in m]
+
+
+def test_phone_clusters_on_chains_and_hubs(spark):
+    import tempfile
+
+    from immoflow.operators.graph import shared_phone_clusters
+
+    # Made up for the test: phone numbers, chains of listings and one agency
+    # number shared by many listings.
+    rows = [
+        ("l/a", "tel 0600000001", "x"), ("l/b", "t", "0600000001 et 0600000002"),
+        ("l/c", "0600000002", None), ("l/d", "t", "appeler 0600000003"),
+        ("l/e", None, "0600000003\n0600000004"), ("l/f", "0600000004", ""),
+        ("l/g", "t", "06000000051"), ("l/h", "t", "0600000005"),
+        (None, "0600000001", "no link"), ("l/a", "again 0699999999", "copy"),
+        ("l/z", "t", "0699999999"),
+    ] + [(f"l/hub{i:03d}", "agence", "0611111111") for i in range(60)] + [
+        ("l/hub007", "t", "also 0622222222"), ("l/solo", "t", "0622222222"),
+        ("l/é", "0633333333", ""), ("l/e2", "0633333333", ""),
+    ]
+    df = spark.createDataFrame(rows, "link string, title string, details string")
+    got = shared_phone_clusters(df, tempfile.mkdtemp(prefix="phones-"))
+    expected = _union_find_clusters(rows)
+    assert_same_rows(rows_of(got), expected)
+    sizes = {r["link"]: r["cluster_size"] for r in got.collect()}
+    assert sizes["l/a"] == 4 and sizes["l/d"] == 3 and sizes["l/solo"] == 61
+    assert "l/g" not in sizes and "l/h" not in sizes
