@@ -208,3 +208,21 @@ def test_phone_clusters_on_chains_and_hubs(spark):
     sizes = {r["link"]: r["cluster_size"] for r in got.collect()}
     assert sizes["l/a"] == 4 and sizes["l/d"] == 3 and sizes["l/solo"] == 61
     assert "l/g" not in sizes and "l/h" not in sizes
+
+
+def test_sketch_branch_of_approx_percentiles(spark, sf001):
+    from immoflow.operators.quantiles import approx_percentiles
+
+    clean = spark.read.parquet(f"{sf001}/stored_listings.parquet").select(
+        "category", F.col("price_per_m2").cast("double").alias("v"))
+    groups = {}
+    for r in clean.collect():
+        groups.setdefault(r["category"], []).append(r["v"])
+    got = approx_percentiles(clean, ["category"], "v", {"p25": 0.25, "p75": 0.75},
+                             small_group_rows=100).collect()
+    assert {r["category"] for r in got} == set(groups)
+    assert any(len(v) > 100 for v in groups.values())
+    for r in got:
+        vals = groups[r["category"]]
+        for f, col in ((0.25, "p25"), (0.75, "p75")):
+            assert _rank_ok(vals, r[col], f, 0.01 * len(vals)), (r["category"], col)
