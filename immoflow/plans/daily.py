@@ -63,14 +63,28 @@ def next_id_offset(store: ListingStore) -> int:
 
 
 def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
-                 min_price: int = config.MIN_PRICE, k: float = config.IQR_K) -> int:
+                 min_price: int = config.MIN_PRICE, k: float = config.IQR_K,
+                 quarantine: bool = True) -> int:
     """Clean everything staged against the stored links and append the new
-    rows to the clean table; returns rows added."""
-    typed = type_listings(store.read(STAGING), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    rows to the clean table; with ``quarantine``, every rejected staged row is
+    also kept with its reason. Returns rows added."""
+    staged = store.read(STAGING)
+    raw_cols = [c for c in staged.columns if c != "id"]
+    typed = type_listings(staged, as_of, tuple(raw_cols) if quarantine else ()).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    classified = None
     try:
         fences = cleaning.batch_fences(typed, min_price, k)
         stored_links = cleaning.stored_link_set(store.read(CLEAN))
-        classified = cleaning.classify(typed, fences, stored_links, min_price)
+        classified = cleaning.classify(typed, fences, stored_links, min_price).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        # The quarantine is written first: writing the clean table refreshes any
+        # cached plan that reads it, so the classification must not be reused
+        # after the append.
+        if quarantine:
+            rejected = classified.where(F.col("reason") != cleaning.KEPT).select(
+                "id", *[F.col(f"raw_{c}").alias(c) for c in raw_cols], "reason")
+            store.write_extra("staging.quarantine", rejected)
         # Clean rows keep their staging id, so a replayed load is skipped by id
         # (rows without a link could not be recognised otherwise). Only stored
         # ids from the lowest staged id up can conflict, which prunes the scan.
@@ -81,6 +95,8 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
         fences.unpersist()
         return added
     finally:
+        if classified is not None:
+            classified.unpersist()
         typed.unpersist()
 
 

@@ -225,3 +225,13 @@ def test_orphan_is_counted_when_dimension_row_removed(spark, sf0001):
     fewer = dim.where(~((F.col("city") == top["city"]) & (F.col("district") == top["district"])))
     assert reports.orphaned_facts(fact, fewer).first()[0] == \
         clean.where(F.col("city").isNull()).count() + top["count"]
+
+
+def test_daily_run_quarantines_every_rejected_row(spark, sf0001):
+    raw = read_table(spark, sf0001, "raw_listings")
+    store = _store(spark, sf0001)
+    report = _run(store, raw)
+    quarantined = store.read_extra("staging.quarantine")
+    assert quarantined.count() + report.clean_rows_added == raw.count()
+    assert quarantined.where(F.col("reason") == "kept").count() == 0
+    assert len(quarantined.columns) == 16
