@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from immoflow import config
-from immoflow.functions.text import lines, literal_map, strip
+from immoflow.functions.text import lines, literal_map
 
 NOISE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
 ANCHOR = r"(?is)<a\b[^>]*>.*?</a\s*>"
@@ -98,11 +98,6 @@ def raw_href(anchor: Column) -> Column:
     return F.concat(*values)
 
 
-def href_value(anchor: Column) -> Column:
-    """The decoded, stripped href attribute value."""
-    return strip(decode_entities(raw_href(anchor)))
-
-
 def resolve_url(href: Column, page_url: Column) -> Column:
     """Resolve ``href`` against the page URL the way a browser does for the
     common forms: absolute, scheme-relative, root-relative, query, fragment and

@@ -171,13 +171,13 @@ def stamp_audit(df: DataFrame, name: str, run_ts: dt.datetime) -> DataFrame:
 
 def to_clean_rows(classified: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Kept rows in the clean table's layout."""
-    kept = classified.where(F.col("reason") == KEPT)
-    return kept.select(
+    kept = classified.where(F.col("reason") == KEPT).select(
         "id", "category", "title", "price_dh", "city", "district", "surface_m2", "rooms",
         "bathrooms", "floor", "property_age_years",
         price_per_m2(F.col("price_dh"), F.col("surface_m2")).alias("price_per_m2"),
-        "announcement_date", "link", run_ts_literal(run_ts).alias("cleaned_at"),
+        "announcement_date", "link",
     )
+    return stamp_audit(kept, "cleaned_at", run_ts)
 
 
 def clean_listings(typed: DataFrame, stored: DataFrame, run_ts: dt.datetime,

@@ -51,10 +51,8 @@ def cards_to_staging(cards: DataFrame, offset: int, run_ts: dt.datetime,
     cards leave gaps."""
     with_ids = assign_ids(cards, list(order), offset)
     readable = card_ops.filter_listing_links(card_ops.skip_bad_cards(with_ids))
-    return card_ops.parse_cards(readable, "id").select(
-        "id", *config.RAW_TEXT_COLUMNS,
-        cleaning.run_ts_literal(run_ts).alias("scraped_at"),
-    )
+    parsed = card_ops.parse_cards(readable, "id").select("id", *config.RAW_TEXT_COLUMNS)
+    return cleaning.stamp_audit(parsed, "scraped_at", run_ts)
 
 
 def next_id_offset(store: ListingStore) -> int:

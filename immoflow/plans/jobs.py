@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immoflow import config
 from immoflow.functions import cards as fc
 from immoflow.functions import values as fv
 from immoflow.functions import warehouse as fw

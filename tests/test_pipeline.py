@@ -4,7 +4,6 @@ layer invariants, on the sf0.001 tables and on small rows built here."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
