@@ -62,10 +62,11 @@ def next_id_offset(store: ListingStore) -> int:
 
 def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
                  min_price: int = config.MIN_PRICE, k: float = config.IQR_K,
-                 quarantine: bool = True) -> int:
+                 quarantine: bool = True, load_id: str | None = None) -> int:
     """Clean everything staged against the stored links and append the new
     rows to the clean table; with ``quarantine``, every rejected staged row is
-    also kept with its reason. Returns rows added."""
+    also kept with its reason. With ``load_id``, the staged rows per reason
+    are kept for that load. Returns rows added."""
     staged = store.read(STAGING)
     raw_cols = [c for c in staged.columns if c != "id"]
     typed = type_listings(staged, as_of, tuple(raw_cols) if quarantine else ()).persist(
@@ -83,6 +84,9 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
             rejected = classified.where(F.col("reason") != cleaning.KEPT).select(
                 "id", *[F.col(f"raw_{c}").alias(c) for c in raw_cols], "reason")
             store.write_extra("staging.quarantine", rejected)
+        if load_id is not None:
+            store.write_extra("checks.load_rejects", cleaning.rejects_by_reason(classified)
+                              .withColumn("load_id", F.lit(load_id)))
         # Clean rows keep their staging id, so a replayed load is skipped by id
         # (rows without a link could not be recognised otherwise). Only stored
         # ids from the lowest staged id up can conflict, which prunes the scan.
@@ -144,7 +148,7 @@ def run_batch(store: ListingStore, batch: DataFrame, as_of: dt.date, run_ts: dt.
     csv_io.append_raw_backup(store.read_load(report.load_id), backup_dir, report.load_id)
     if on_staged is not None:
         on_staged(store)
-    report.clean_rows_added = clean_staged(store, as_of, run_ts)
+    report.clean_rows_added = clean_staged(store, as_of, run_ts, load_id=report.load_id)
     if check_keys:
         report.key_violations = record_key_violations(store, report.load_id)
     loaded = load_warehouse(store)

@@ -78,6 +78,8 @@ KEY_VIOLATIONS = _struct(
     ("key_name", _S), ("key_value", _S), ("problem", _S), ("rows", _L), ("load_id", _S),
 )
 
+LOAD_REJECTS = _struct(("load_id", _S), ("reason", _S), ("rows", _L))
+
 # Schemas of the given input tables, by table name.
 INPUT_TABLES = {
     "category_catalog": CATEGORY_CATALOG,

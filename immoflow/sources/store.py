@@ -73,6 +73,8 @@ class ListingStore:
             return schemas.VALIDATION_RESULTS
         if table == "checks.key_violations":
             return schemas.KEY_VIOLATIONS
+        if table == "checks.load_rejects":
+            return schemas.LOAD_REJECTS
         return LAYERS[layer][name]
 
     def tables(self) -> list[str]:
