@@ -190,3 +190,37 @@ def test_dedup_after_filtering_and_null_links(spark):
                        5: "no category", 6: "link already stored"}
     counts = {r["reason"]: r["rows"] for r in cleaning.rejects_by_reason(classified).collect()}
     assert len(counts) == 11 and sum(counts.values()) == 6 and counts["kept"] == 3
+
+
+def test_label_pages_edge_cases(spark):
+    from immoflow.operators.pages import label_pages
+
+    base = "https://annonces.example/fr/tout/maisons-a_vendre"
+    pages = spark.createDataFrame([
+        (1, f"{base}?p=3"), (2, f"{base}?o=1&p=4"), (3, f"{base}?p=4&o=1"), (4, f"{base}?p=abc"),
+        (5, f"{base}?p=0"), (6, f"{base}?p=51"), (7, f"{base}/?p=2"), (8, f"{base}"),
+        (9, f"{base}?p=007"), (10, f"{base.upper()}?p=1"), (11, f"{base}?pp=2"),
+        (12, f"{base}?p=50"),
+    ], "page_id long, url string")
+    catalog = spark.createDataFrame([("Maison", base)], "category string, base_url string")
+    got = {r["page_id"]: r["page_no"] for r in label_pages(pages, catalog).collect()}
+    assert got == {1: 3, 2: 4, 3: 4, 9: 7, 12: 50}
+
+
+@pytest.mark.parametrize("href,expected", [
+    ("https://other.example/a.htm", "https://other.example/a.htm"),
+    ("//cdn.example/x.htm", "https://cdn.example/x.htm"),
+    ("/fr/vi/1.htm", "https://annonces.example/fr/vi/1.htm"),
+    ("vi/2.htm", "https://annonces.example/fr/tout/vi/2.htm"),
+    ("?p=2", "https://annonces.example/fr/tout/maisons?p=2"),
+    ("#top", "https://annonces.example/fr/tout/maisons?p=1#top"),
+])
+def test_resolve_url(spark, href, expected):
+    from urllib.parse import urljoin
+
+    from immoflow.functions.html import resolve_url
+
+    page = "https://annonces.example/fr/tout/maisons?p=1"
+    df = spark.createDataFrame([(href, page)], "h string, u string")
+    got = df.select(resolve_url(F.col("h"), F.col("u")).alias("r")).first()["r"]
+    assert got == expected == urljoin(page, href)
