@@ -224,3 +224,21 @@ def test_resolve_url(spark, href, expected):
     df = spark.createDataFrame([(href, page)], "h string, u string")
     got = df.select(resolve_url(F.col("h"), F.col("u")).alias("r")).first()["r"]
     assert got == expected == urljoin(page, href)
+
+
+def test_cut_at_empty_page_on_built_pages(spark):
+    from immoflow.operators.pages import cut_at_empty_page, label_pages, with_page_cards
+
+    a, b = "https://x.example/a", "https://x.example/b"
+    card = '<ul><li><a href="/vi/1.htm"><p>Maison</p><p>500 000 DH</p></a></li></ul>'
+    empty = '<ul></ul><!-- <a href="/vi/2.htm">old</a> --><script>"<a href=\'/vi/3.htm\'>"</script>'
+    pages = spark.createDataFrame([
+        (1, f"{a}?p=1", card), (2, f"{a}?p=2", card), (3, f"{a}?p=3", empty), (4, f"{a}?p=4", card),
+        (5, f"{b}?p=1", card), (6, f"{b}?p=2", card), (7, f"{b}?p=2", empty), (8, f"{b}?p=3", card),
+        (9, f"{a}?p=60", empty),
+    ], "page_id long, url string, html string")
+    catalog = spark.createDataFrame([("A", a), ("B", b), ("C", "https://x.example/c")],
+                                    "category string, base_url string")
+    counted = with_page_cards(label_pages(pages, catalog)).withColumn("n_cards", F.size("cards"))
+    kept = {r["page_id"] for r in cut_at_empty_page(counted, 3).collect()}
+    assert kept == {1, 2, 5}
