@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from immoflow.llm.labelled_sample import labelled_sample
 from immoflow.llm.sequences import side_by_side
-from immoflow.llm.word_blocks import block_words, unpack_places, write_blocks
+from immoflow.llm.word_blocks import block_words, unpack, write_blocks
 from immoflow.session import run_folder
 from immoflow.sources.scratch import materialize
 
@@ -255,7 +255,7 @@ def _score_block(model: RecurrentModel, words: Vocabulary, tokens: int, distinct
         parts = []
         for row in blocks.to_pylist():
             lengths = np.array(row["lengths"], np.int64)
-            places = unpack_places(row["places"], int(lengths.sum()))
+            places = unpack(row["places"], int(lengths.sum()))
             numbers = words.number(row["words"])
             starts = np.cumsum(lengths) - lengths
             base = np.log10((total + 1) / (tokens + distinct + 1))

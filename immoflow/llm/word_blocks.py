@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -23,70 +24,86 @@ from immoflow.sources.scratch import materialize
 BLOCK_CHARS = 1 << 25
 SCHEMA = ("block long, doc_ids array<long>, marked array<boolean>, lengths array<long>, places binary,"
           " words array<binary>, counts array<long>")
-
-
-def _pack(places: np.ndarray) -> bytes:
-    return pa.compress(places.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
-
-
-def unpack_places(packed: bytes, words: int) -> np.ndarray:
-    """The word number of each of ``words`` words, document after document."""
-    return np.frombuffer(pa.decompress(packed, 4 * words, codec="zstd", asbytes=True), np.int32)
+ARROW_SCHEMA = pa.schema([
+    ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("marked", pa.list_(pa.bool_())),
+    ("lengths", pa.list_(pa.int64())), ("places", pa.binary()),
+    ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2^31 as compressed bytes, the lowest byte of all first."""
+    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers given to ``pack``."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
+@dataclass
+class Block:
+    """Documents as places in a word list, the most frequent words first."""
+
+    number: int
+    doc_ids: list
+    marked: list
+    lengths: np.ndarray
+    places: np.ndarray
+    words: list
+
+
+def cut_blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], Iterable],
+               block_chars: int = BLOCK_CHARS) -> Iterator[Block]:
+    """Blocks of about ``block_chars`` characters from (doc_id, marked, text)
+    batches; a longer document has its own block. NULL texts have no words.
+    Block numbers are unique among the partitions of one job."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    ids, marked, found, chars = [], [], [], 0
+    words: dict = defaultdict(count().__next__)
+
+    def finish() -> Block:
+        places = np.concatenate(found)
+        order = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words), dtype=np.int32)
+        listed = list(words)
+        return Block(next(numbers), ids, marked, np.array([len(f) for f in found], np.int64),
+                     rank[places], [listed[i] for i in order.tolist()])
+
+    for batch in batches:
+        for doc_id, mark, text in zip(*batch.columns, strict=True):
+            text = text.as_py() or ""
+            own = split(text)
+            found.append(np.fromiter(map(words.__getitem__, own), np.int32, len(own)))
+            ids.append(doc_id.as_py())
+            marked.append(mark.as_py())
+            chars += len(text)
+            if chars >= block_chars:
+                yield finish()
+                ids, marked, found, chars = [], [], [], 0
+                words = defaultdict(count().__next__)
+    if ids:
+        yield finish()
 
 
 def write_blocks(docs: DataFrame, split: Callable[[str], Iterable], path: str,
                  block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Cut (doc_id, marked, text) into blocks of about ``block_chars`` characters
-    and write them as a table at ``path``; a longer document has its own block.
+    """Write the blocks of (doc_id, marked, text) as a table at ``path``.
 
-    ``split`` gives a text's words, as strings or bytes; NULL texts have none.
-    ``counts`` holds how often each word occurs in documents with ``marked``."""
+    ``split`` gives the list of a text's words as bytes. ``counts`` holds how
+    often each word occurs in documents with ``marked``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        schema = pa.schema([
-            ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("marked", pa.list_(pa.bool_())),
-            ("lengths", pa.list_(pa.int64())), ("places", pa.binary()),
-            ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
-
-        def begin() -> tuple:
-            return [], [], [], defaultdict(count().__next__)
-
-        def finish(ids: list, marked: list, found: list, words: dict) -> pa.RecordBatch:
-            lengths = np.array([len(f) for f in found])
-            places = np.concatenate(found)
-            total = np.bincount(places, minlength=len(words))
-            # Frequent words get small numbers, which pack better.
-            order = np.argsort(-total, kind="stable")
-            rank = np.empty(len(words), np.int32)
-            rank[order] = np.arange(len(words), dtype=np.int32)
-            places = rank[places]
-            own = np.repeat(np.array([m is True for m in marked], bool), lengths)
-            names = pa.array(list(words), pa.string() if words and isinstance(next(iter(words)), str)
-                             else pa.binary()).cast(pa.binary()).take(pa.array(order))
-            return pa.RecordBatch.from_arrays([
-                pa.array([next(numbers)]), pa.array([ids], schema.field(1).type),
-                pa.array([marked], schema.field(2).type), pa.array([lengths], schema.field(3).type),
-                pa.array([_pack(places)]),
-                pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names),
-                pa.array([np.bincount(places[own], minlength=len(words))], schema.field(6).type),
-            ], schema=schema)
-
-        ids, marked, found, words = begin()
-        chars = 0
-        for batch in batches:
-            for doc_id, mark, text in zip(*batch.columns, strict=True):
-                own = list(split(text.as_py())) if text.is_valid else []
-                found.append(np.fromiter(map(words.__getitem__, own), np.int32, len(own)))
-                ids.append(doc_id.as_py())
-                marked.append(mark.as_py())
-                chars += len(text.as_py()) if text.is_valid else 0
-                if chars >= block_chars:
-                    yield finish(ids, marked, found, words)
-                    ids, marked, found, words = begin()
-                    chars = 0
-        if ids:
-            yield finish(ids, marked, found, words)
+        for block in cut_blocks(batches, split, block_chars):
+            own = np.repeat(np.array([m is True for m in block.marked], bool), block.lengths)
+            counts = np.bincount(block.places[own], minlength=len(block.words))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([value], kind) for value, kind in zip((
+                    block.number, block.doc_ids, block.marked, block.lengths, pack(block.places),
+                    block.words, counts), ARROW_SCHEMA.types, strict=True)
+            ], schema=ARROW_SCHEMA)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("marked").cast("boolean"), "text")
     return materialize(rows.mapInArrow(cut, SCHEMA), path)
