@@ -34,6 +34,7 @@ SPLIT_LATIN = re.compile(
 PARTS_PER_PARTITION = 4
 # Small enough for a block's places, words and ids to fit beside each other.
 BLOCK_CHARS = 1 << 24
+ROWS_AT_ONCE = 256
 BETWEEN = b"\xff"  # never part of UTF-8
 WORDS = "part int, block long, size int, lengths binary, words binary"
 IDS = "block long, part int, mark long, size int, total int, lengths binary, ids binary"
@@ -196,7 +197,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(tokens, pa.large_binary())
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             ids = batch.column(1)
             found = known.take(ids.flatten())
             if found.null_count:

@@ -26,6 +26,9 @@ SWITCH_PENALTY = 12.0
 ROWS_PER_LANGUAGE = 250
 MIN_COUNT = 2
 FOREIGN_SCRIPT = -30.0
+# Bounds on what a task holds at a time.
+WORDS_AT_ONCE = 1 << 14
+CHARS_AT_ONCE = 1 << 23
 WORD = re.compile(r"[^\W\d_]+")
 RESULT = "lang string, score double, spans array<struct<lang:string,first_word:int,last_word:int>>"
 
@@ -61,8 +64,10 @@ class LanguageModel:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """A score for each word and language."""
-        if not words:
-            return np.zeros((0, len(self.languages)), np.float32)
+        parts = [self._score_some(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        return np.concatenate([np.zeros((0, len(self.languages)), np.float32), *parts])
+
+    def _score_some(self, words: list[str]) -> np.ndarray:
         groups = [letter_groups(w) for w in words]
         starts = np.cumsum([0, *map(len, groups[:-1])])
         unseen = len(self.groups)
@@ -172,5 +177,10 @@ def language(text: Column, model: LanguageModel) -> Column:
     letters (NULL, empty, only digits) is ``und`` with score 0, as is every text
     if no labelled document was there to learn from.
     """
-    shared = F.pandas_udf(lambda texts: identify(texts, model), RESULT)
-    return shared(text)
+
+    def in_turns(texts: pd.Series) -> pd.DataFrame:
+        turn = texts.str.len().fillna(0).cumsum() // CHARS_AT_ONCE
+        parts = [identify(part, model) for _, part in texts.groupby(turn.to_numpy())]
+        return pd.concat(parts, ignore_index=True) if parts else identify(texts, model)
+
+    return F.pandas_udf(in_turns, RESULT)(text)
