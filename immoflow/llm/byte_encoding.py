@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immoflow.llm.task_memory import give_back
 from immoflow.llm.word_blocks import Block, cut_blocks, pack, unpack
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,7 +34,7 @@ SPLIT_LATIN = re.compile(
 # How many times finer than other shuffles the distinct words are dealt.
 PARTS_PER_PARTITION = 4
 # Small enough for a block's places, words and ids to fit beside each other.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 3 << 22
 ROWS_AT_ONCE = 256
 BETWEEN = b"\xff"  # never part of UTF-8
 WORDS = "part int, block long, size int, lengths binary, words binary"
@@ -164,6 +165,7 @@ def _reassemble(ranks: dict[bytes, int], parts: int):
             taken = values.take(pa.array(unpack(row["places"], int(ends[-1]))))
             doc_ids += row["doc_ids"]
             texts.append(pa.ListArray.from_arrays(taken.offsets.take(pa.array(ends)), taken.values))
+        give_back()
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()),
                          "ids": pa.chunked_array(texts, pa.list_(pa.int32()))})
 
@@ -209,5 +211,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             data = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, bounds, found.buffers()[2]])
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, data.cast(pa.binary())],
                                              names=["doc_id", "ids", "decoded"])
+        give_back()
 
     return encoded.select("doc_id", "ids").mapInArrow(look_up, "doc_id long, ids array<int>, decoded binary")

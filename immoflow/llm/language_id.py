@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from immoflow.llm.labelled_sample import labelled_sample
 from immoflow.llm.sequences import side_by_side
+from immoflow.llm.task_memory import give_back
 
 UNKNOWN = "und"
 SWITCH_PENALTY = 12.0
@@ -28,7 +29,7 @@ MIN_COUNT = 2
 FOREIGN_SCRIPT = -30.0
 # Bounds on what a task holds at a time.
 WORDS_AT_ONCE = 1 << 14
-CHARS_AT_ONCE = 1 << 23
+CHARS_AT_ONCE = 1 << 22
 WORD = re.compile(r"[^\W\d_]+")
 RESULT = "lang string, score double, spans array<struct<lang:string,first_word:int,last_word:int>>"
 
@@ -181,6 +182,7 @@ def language(text: Column, model: LanguageModel) -> Column:
     def in_turns(texts: pd.Series) -> pd.DataFrame:
         turn = texts.str.len().fillna(0).cumsum() // CHARS_AT_ONCE
         parts = [identify(part, model) for _, part in texts.groupby(turn.to_numpy())]
+        give_back()
         return pd.concat(parts, ignore_index=True) if parts else identify(texts, model)
 
     return F.pandas_udf(in_turns, RESULT)(text)

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immoflow.llm.task_memory import give_back
 from immoflow.operators.components import connected_components
 from immoflow.session import run_folder
 from immoflow.sources.scratch import materialize
@@ -57,7 +58,9 @@ def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+        found = pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+        give_back()
+        return found
 
     return hashed(text)
 

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immoflow.llm.task_memory import give_back
 from immoflow.sources.scratch import materialize
 
 BLOCK_CHARS = 1 << 25
@@ -86,6 +87,8 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], Iterabl
                 words = defaultdict(count().__next__)
     if ids:
         yield finish()
+    del found, words
+    give_back()
 
 
 def write_blocks(docs: DataFrame, split: Callable[[str], Iterable], path: str,
