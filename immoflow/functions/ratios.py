@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _whole_div(a: Column, b: Column) -> Column:
+    """Whole quotient of decimals too large for 64 bits."""
+    return ((a - a % b) / b).cast(T.DecimalType(32, 0))
+
+
 def _int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
@@ -26,12 +31,12 @@ def mean_half_away(total: Column, count: Column, scale: int, precision: int,
     numerator = F.abs(t) * F.lit(factor).cast(T.DecimalType(len(str(factor)), 0)) + count.cast(
         T.DecimalType(20, 0)
     )
-    units = _int_div(numerator, (count * 2).cast(T.DecimalType(20, 0)))
+    units = _whole_div(numerator, (count * 2).cast(T.DecimalType(20, 0)))
     signed = F.when(t < 0, -units).otherwise(units)
-    value = signed.cast(T.DecimalType(precision, 0))
+    value = signed.cast(T.DecimalType(precision + scale, 0))
     if scale:
         value = value / F.lit(10 ** scale).cast(T.DecimalType(scale + 1, 0))
-    return F.when(count > 0, value.cast(T.DecimalType(precision, scale)))
+    return F.when(count > 0, value.cast(T.DecimalType(precision + scale, scale)))
 
 
 def percent_text(part: Column, whole: Column) -> Column:

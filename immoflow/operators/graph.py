@@ -2,11 +2,8 @@
 
 Links and phones form a bipartite graph: a phone is a hub joined to every link
 whose staged rows mention it, so no pairs of links are ever generated, however
-many listings share one phone. Connected components come from min-label
-propagation: each round, a phone takes the smallest label of its links and a
-link the smallest label of its phones, until no label changes. Partial
-aggregation absorbs hubs with many links; each round's labels are written to a
-table so the lineage stays short.
+many listings share one phone. The components of
+that graph give the clusters.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from immoflow.operators.components import connected_components
 from immoflow.session import run_folder
 
 # A phone: exactly ten ASCII digits, no digit right before or after.
@@ -31,40 +29,15 @@ def phone_edges(raw: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, node: str, hub: str, work_dir: str,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """(node, label): label is the smallest node of the node's component."""
-    spark = edges.sparkSession
-    edges = edges.select(F.col(node).alias("_node"), F.col(hub).alias("_hub"))
-    path = f"{work_dir}/edges"
-    edges.write.mode("overwrite").parquet(path)
-    edges = spark.read.parquet(path)
-    labels = edges.select("_node").distinct().withColumn("_label", F.col("_node"))
-    for round_no in range(max_rounds):
-        hub_label = edges.join(labels, "_node").groupBy("_hub").agg(
-            F.min("_label").alias("_hl")
-        )
-        best = edges.join(hub_label, "_hub").groupBy("_node").agg(F.min("_hl").alias("_best"))
-        step = labels.join(best, "_node", "left").select(
-            "_node",
-            F.col("_label").alias("_prev"),
-            F.least("_label", F.coalesce("_best", "_label")).alias("_label"),
-        )
-        out = f"{work_dir}/labels_{round_no}"
-        step.write.mode("overwrite").parquet(out)
-        step = spark.read.parquet(out)
-        changed = step.where(F.col("_prev") != F.col("_label")).limit(1).count()
-        labels = step.select("_node", "_label")
-        if changed == 0:
-            return labels.select(F.col("_node").alias(node), F.col("_label").alias("label"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def shared_phone_clusters(raw: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Links whose component (through shared phones) has two or more links:
     cluster_id is the component's smallest link, cluster_size its link count."""
     work_dir = work_dir or run_folder(raw.sparkSession, "phone_clusters")
-    labels = connected_components(phone_edges(raw), "link", "phone", work_dir)
+    # Links sort before phones, so the smallest node of a component is a link.
+    edges = phone_edges(raw).select(F.concat(F.lit("0"), "link").alias("link"),
+                                    F.concat(F.lit("1"), "phone").alias("phone"))
+    labels = connected_components(edges, work_dir).where(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("link"), F.expr("substring(root, 2)").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")

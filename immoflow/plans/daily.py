@@ -56,8 +56,8 @@ def cards_to_staging(cards: DataFrame, offset: int, run_ts: dt.datetime,
 
 
 def next_id_offset(store: ListingStore) -> int:
-    """Staging ids continue after every id in staging or the clean table."""
-    return id_offset(store.read(STAGING), store.read(CLEAN))
+    """Staging ids continue after every id ever staged or in the clean table."""
+    return id_offset(store.read(STAGING), store.read(CLEAN), store.purged_ids())
 
 
 def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
@@ -80,22 +80,25 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
         # The quarantine is written first: writing the clean table refreshes any
         # cached plan that reads it, so the classification must not be reused
         # after the append.
+        lowest = typed.agg(F.min("id")).first()[0]
+        recent = F.col("id") >= F.lit(lowest) if lowest is not None else F.lit(False)
         if quarantine:
+            # All attempts between two purges share their lowest staged id, so a
+            # retry replaces what a failed attempt set aside. Rows that it had
+            # already added to the clean table were not rejected.
             rejected = classified.where(F.col("reason") != cleaning.KEPT).select(
-                "id", *[F.col(f"raw_{c}").alias(c) for c in raw_cols], "reason")
-            store.write_extra("staging.quarantine", rejected)
+                "id", *[F.col(f"raw_{c}").alias(c) for c in raw_cols], "reason"
+            ).join(store.read(CLEAN).where(recent).select("id"), "id", "left_anti")
+            store.write_extra("staging.quarantine", rejected, part=f"from={lowest}")
         if load_id is not None:
             store.write_extra("checks.load_rejects", cleaning.rejects_by_reason(classified)
-                              .withColumn("load_id", F.lit(load_id)))
+                              .withColumn("load_id", F.lit(load_id)), part=f"run={load_id}")
         # Clean rows keep their staging id, so a replayed load is skipped by id
         # (rows without a link could not be recognised otherwise). Only stored
         # ids from the lowest staged id up can conflict, which prunes the scan.
-        lowest = typed.agg(F.min("id")).first()[0]
-        added = store.insert_if_absent(
+        return store.insert_if_absent(
             CLEAN, cleaning.to_clean_rows(classified, run_ts), ["id"],
-            stored_filter=F.col("id") >= F.lit(lowest) if lowest is not None else None)
-        fences.unpersist()
-        return added
+            stored_filter=recent if lowest is not None else None)
     finally:
         if classified is not None:
             classified.unpersist()
@@ -110,14 +113,15 @@ def record_key_violations(store: ListingStore, load_id: str) -> int:
     violations = reports.check_keys(store.read(CLEAN)).withColumn("load_id", F.lit(load_id))
     obs = Observation(f"keys_{load_id}")
     store.write_extra("checks.key_violations",
-                      violations.observe(obs, F.count(F.lit(1)).alias("rows")))
+                      violations.observe(obs, F.count(F.lit(1)).alias("rows")), part=f"run={load_id}")
     return int(obs.get["rows"])
 
 
-def load_warehouse(store: ListingStore) -> dict:
+def load_warehouse(store: ListingStore, clean: DataFrame | None = None) -> dict:
     """Extend the dimensions insert-only, then replace fact and features, all
-    from the whole clean table. A NULL city is never a location key."""
-    clean = store.read(CLEAN)
+    from the whole clean table (the store's own, or one kept elsewhere). A NULL
+    city is never a location key."""
+    clean = store.read(CLEAN) if clean is None else clean
     added = {
         DIM_LOCATION: store.append(
             DIM_LOCATION, warehouse.new_locations(clean, store.read(DIM_LOCATION))

@@ -394,47 +394,53 @@ def date_key(spark, data_dir):
 
 
 def dim_localisation(spark, data_dir):
-    """Append the new location pairs to a dimension holding the stored ones;
-    return the rows added."""
-    store = _seeded_store(spark, data_dir, "dim_localisation", locations=True)
-    known = _t(spark, data_dir, "known_locations")
-    store.append(DIM_LOCATION, warehouse.new_locations(store.read(CLEAN), store.read(DIM_LOCATION)))
-    return store.read(DIM_LOCATION).join(known, ["city", "district"], "left_anti")
+    """New location pairs of the clean table, written to the dimension."""
+    store = _store(spark, "dim_localisation")
+    store.append(DIM_LOCATION, warehouse.new_locations(
+        _clean(spark, data_dir), _t(spark, data_dir, "known_locations")))
+    return store.read(DIM_LOCATION)
 
 
 def dim_temps(spark, data_dir):
     """Date dimension rows for every observed announcement date, written insert-only."""
-    store = _seeded_store(spark, data_dir, "dim_temps")
-    store.append(DIM_DATE, warehouse.new_dates(store.read(CLEAN), store.read(DIM_DATE)))
+    store = _store(spark, "dim_temps")
+    store.append(DIM_DATE, warehouse.new_dates(_clean(spark, data_dir), store.read(DIM_DATE)))
     return store.read(DIM_DATE)
 
 
 def dim_categories(spark, data_dir):
     """Category dimension rows, written insert-only."""
-    store = _seeded_store(spark, data_dir, "dim_categories")
+    store = _store(spark, "dim_categories")
     store.append(DIM_CATEGORY,
-                 warehouse.new_categories(store.read(CLEAN), store.read(DIM_CATEGORY)))
+                 warehouse.new_categories(_clean(spark, data_dir), store.read(DIM_CATEGORY)))
     return store.read(DIM_CATEGORY)
 
 
 def fact_listings(spark, data_dir):
     """The fact table rebuilt in full from the clean table."""
-    store = _seeded_store(spark, data_dir, "fact_listings")
-    store.replace(FACT, warehouse.fact_listings(store.read(CLEAN)))
+    store = _store(spark, "fact_listings")
+    store.replace(FACT, warehouse.fact_listings(_clean(spark, data_dir)))
     return store.read(FACT)
 
 
 def feature_table(spark, data_dir):
     """The flat feature table rebuilt in full from the clean table."""
-    store = _seeded_store(spark, data_dir, "feature_table")
-    store.replace(FEATURES, warehouse.feature_table(store.read(CLEAN)))
+    store = _store(spark, "feature_table")
+    store.replace(FEATURES, warehouse.feature_table(_clean(spark, data_dir)))
     return store.read(FEATURES)
 
 
+def _with_locations(spark, data_dir, purpose) -> ListingStore:
+    """A new store whose location dimension holds the folder's known places."""
+    store = _store(spark, purpose)
+    store.append(DIM_LOCATION, _t(spark, data_dir, "known_locations"))
+    return store
+
+
 def load_star_schema(spark, data_dir):
     """Dimensions extended insert-only, then the fact table replaced."""
-    store = _seeded_store(spark, data_dir, "star_schema", locations=True)
-    daily.load_warehouse(store)
+    store = _with_locations(spark, data_dir, "star_schema")
+    daily.load_warehouse(store, _clean(spark, data_dir))
     return store.read(FACT)
 
 
@@ -474,9 +480,9 @@ def check_keys(spark, data_dir):
 def validation_suite(spark, data_dir):
     """Build fact, features and the extended location dimension, run the
     layer checks, and keep their results in the store."""
-    store = _seeded_store(spark, data_dir, "validation", locations=True)
-    daily.load_warehouse(store)
-    results = run_checks(store.read(CLEAN), store.read(FACT), store.read(FEATURES),
+    store, clean = _with_locations(spark, data_dir, "validation"), _clean(spark, data_dir)
+    daily.load_warehouse(store, clean)
+    results = run_checks(clean, store.read(FACT), store.read(FEATURES),
                          store.read(DIM_LOCATION), RUN_TS)
     store.write_extra("checks.validation_results", results)
     return store.read_extra("checks.validation_results").select(
@@ -534,6 +540,30 @@ def purge_staging(spark, data_dir):
     return spark.createDataFrame([(removed,)], "rows_removed bigint")
 
 
+NEXT_LOAD_FROM = dt.datetime(2026, 2, 15)
+
+
+def ids_after_purge(spark, data_dir):
+    """Ids of two loads of cards, staged and purged one after the other: they
+    rise from load to load, though no staged row shows the last id any more."""
+    store = _store(spark, "ids_after_purge")
+    store.stage_load(_raw(spark, data_dir), "1")
+    store.purge_staging()
+    cards, late = _t(spark, data_dir, "listing_cards"), F.col("arrived_at") >= F.lit(NEXT_LOAD_FROM)
+    stored = id_offset(_clean(spark, data_dir))
+    loads = []
+    for load_no, rows in ((2, cards.where(~late)), (3, cards.where(late))):
+        numbered = number_rows(rows.select("card_id", "category", "href", "card_text"), ["card_id"],
+                               max(stored, daily.next_id_offset(store)))
+        known = {"id": "id", "category": "category", "link": "href", "details": "card_text"}
+        store.stage_load(numbered.select([
+            (F.col(known[c]) if c in known else F.lit(None)).alias(c)
+            for c in store.schema(STAGING).fieldNames()]), str(load_no))
+        store.purge_staging()
+        loads.append(numbered.select(F.lit(load_no).alias("load_no"), "card_id", "id"))
+    return loads[0].unionByName(loads[1])
+
+
 def backup_raw_csv(spark, data_dir):
     """Append the batch to a raw CSV backup and read this run's rows back."""
     store = _store(spark, "raw_backup")

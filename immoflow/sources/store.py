@@ -38,6 +38,9 @@ DIM_CATEGORY = "bi_schema.dim_categories"
 FACT = "bi_schema.fact_annonces"
 FEATURES = "ml_schema.obt_annonces"
 
+# The highest staging id at each purge, so that ids keep rising after it.
+HIGHEST_IDS = "checks.highest_ids"
+
 QUARANTINE_SCHEMA = T.StructType(
     list(schemas.RAW_LISTINGS.fields) + [T.StructField("reason", T.StringType(), True)]
 )
@@ -73,6 +76,8 @@ class ListingStore:
             return schemas.VALIDATION_RESULTS
         if table == "checks.key_violations":
             return schemas.KEY_VIOLATIONS
+        if table == HIGHEST_IDS:
+            return T.StructType([T.StructField("id", T.LongType())])
         if table == "checks.load_rejects":
             return schemas.LOAD_REJECTS
         return LAYERS[layer][name]
@@ -164,16 +169,28 @@ class ListingStore:
         )
 
     def purge_staging(self) -> int:
-        """Remove every staged row and keep the empty table; returns rows removed."""
-        removed = self.read(STAGING).count()
+        """Remove every staged row and keep the empty table; returns rows removed.
+        The highest id given so far is kept, so later ids continue after it."""
+        removed, highest = self.read(STAGING).agg(F.count(F.lit(1)), F.max("id")).first()
+        if highest is not None:
+            self.write_extra(HIGHEST_IDS, self.spark.range(1).select(F.lit(highest).alias("id")))
         self._write_empty(STAGING)
         return removed
 
-    def write_extra(self, table: str, df: DataFrame, mode: str = "append") -> str:
-        """Write a side table (quarantine, validation results) under the root."""
-        path = self.path(table)
-        self._conform(df, table).write.mode(mode).parquet(path)
+    def purged_ids(self) -> DataFrame:
+        """The highest staging id at each purge so far."""
+        if path_exists(self.spark, self.path(HIGHEST_IDS)):
+            return self.read_extra(HIGHEST_IDS)
+        return self.spark.range(0)
+
+    def write_extra(self, table: str, df: DataFrame, mode: str = "append",
+                    part: str | None = None) -> str:
+        """Write a side table (quarantine, validation results) under the root.
+        With ``part``, the rows replace those written before under that name."""
+        path = f"{self.path(table)}/{part}" if part else self.path(table)
+        self._conform(df, table).write.mode("overwrite" if part else mode).parquet(path)
         return path
 
     def read_extra(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        return self.spark.read.schema(self.schema(table)).option(
+            "recursiveFileLookup", "true").parquet(self.path(table))

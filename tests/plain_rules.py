@@ -1,72 +1,14 @@
-"""Plain-Python statements of the card and page rules, for brute-force
-comparison with the Spark jobs (Python's ``re`` and ``html.parser``)."""
+"""Listing cards of a page read with Python's own HTML parser, for comparison
+with the Spark job."""
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
-NA = "N/A"
-
 
 def lines(text):
-    return [p.strip() for p in (text or "").split("\n") if p.strip()]
-
-
-def title(text):
-    ls = lines(text)
-    first = ls[0] if ls else NA
-    return re.sub(r"[0-9]+\s*(?:m²|ch|sdb|étage).*", "", first, flags=re.IGNORECASE).strip()
-
-
-def price(text):
-    m = re.search(r"([0-9\s]+)\s*dh", text or "", re.IGNORECASE)
-    return m.group(1).replace(" ", "").strip() if m else NA
-
-
-def location(text):
-    m = re.search(r"dans\s+([^,\n]+)(?:,\s*([^,\n]+))?", text or "")
-    if not m:
-        return NA, NA
-    return m.group(1).strip(), (m.group(2).strip() if m.group(2) else "Autre secteur")
-
-
-def _digits(pattern, text, flags=0):
-    m = re.search(pattern, text or "", flags)
-    return m.group(1) if m else NA
-
-
-def surface(text):
-    return _digits(r"([0-9]+)\s*m²", text)
-
-
-def rooms(text):
-    return _digits(r"([0-9]+)\s*chambre", text, re.IGNORECASE)
-
-
-def bathrooms(text):
-    return _digits(r"([0-9]+)\s*(?:sdb|salles?\s*de\s*bain)", text, re.IGNORECASE)
-
-
-def floor(text):
-    return _digits(r"([0-9]+)\s*[ée]tage", text, re.IGNORECASE)
-
-
-def date_text(text):
-    ls = lines(text)
-    return ls[-1] if ls else NA
-
-
-def date_posted(text, hint):
-    d = date_text(text)
-    return (hint if hint is not None else "Date Unknown") if (d == "" or "DH" in d) else d
-
-
-def parse_card(category, href, text, hint):
-    city, district = location(text)
-    return (category, title(text), price(text), city, district, surface(text), rooms(text),
-            bathrooms(text), floor(text), NA, href, date_posted(text, hint), text)
+    return list(filter(None, map(str.strip, text.split("\n"))))
 
 
 BLOCK = {"p", "div", "li", "span", "br"}

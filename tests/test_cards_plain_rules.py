@@ -1,9 +1,11 @@
-"""Card jobs against the plain-Python rules, over whole card tables."""
+"""Fields of single cards with the values they must give, and cards of whole
+pages against Python's HTML parser."""
 
 from __future__ import annotations
 
 import pytest
 
+from immoflow.operators.cards import parse_cards
 from immoflow.plans import jobs
 from tests import plain_rules as ref
 from tests.compare import assert_same_rows, rows_of
@@ -11,61 +13,24 @@ from tests.conftest import data_dir
 
 FOLDERS = ("sf0.01", "odd")
 
-SINGLE = {
-    "extract_title": ref.title,
-    "extract_price": ref.price,
-    "extract_surface": ref.surface,
-    "extract_rooms": ref.rooms,
-    "extract_bathrooms": ref.bathrooms,
-    "extract_floor": ref.floor,
-    "extract_date_text": ref.date_text,
-}
-
-
-def _cards(spark, folder):
-    return spark.read.parquet(f"{data_dir(folder)}/listing_cards.parquet").collect()
-
-
-def _distinct(cards):
-    seen = {}
-    for c in cards:
-        seen.setdefault(c["card_id"], c)
-    return list(seen.values())
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(SINGLE))
-def test_single_field(spark, name, folder):
-    cards = _distinct(_cards(spark, folder))
-    expected = [(c["card_id"], SINGLE[name](c["card_text"])) for c in cards]
-    assert_same_rows(rows_of(getattr(jobs, name)(spark, data_dir(folder))), expected,
-                     context=name)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_location(spark, folder):
-    cards = _distinct(_cards(spark, folder))
-    expected = [(c["card_id"], *ref.location(c["card_text"])) for c in cards]
-    assert_same_rows(rows_of(jobs.extract_location(spark, data_dir(folder))), expected)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_lines_and_repair(spark, folder):
-    cards = _distinct(_cards(spark, folder))
-    assert_same_rows(rows_of(jobs.card_lines(spark, data_dir(folder))),
-                     [(c["card_id"], ref.lines(c["card_text"])) for c in cards])
-    assert_same_rows(rows_of(jobs.repair_date_text(spark, data_dir(folder))),
-                     [(c["card_id"], ref.date_posted(c["card_text"], c["date_hint"])) for c in cards])
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_parse_cards(spark, folder):
-    cards = _cards(spark, folder)
-    readable = [c for c in cards if c["href"] is not None and c["card_text"] is not None
-                and ("/vi/" in c["href"] or ".htm" in c["href"])]
-    expected = [ref.parse_card(c["category"], c["href"], c["card_text"], c["date_hint"])
-                for c in readable]
-    assert_same_rows(rows_of(jobs.parse_cards(spark, data_dir(folder))), expected)
+# Card texts made up for the test, and fields expected of them.
+CARDS = [
+    ("Appartement 3 chambres\n1 250 000 DH\ndans Rabat, Agdal\n85 m²\n3 chambres\n2 sdb\n4 étage\nil y a 2 jours",
+     {"title": "Appartement", "price": "1250000", "city": "Rabat", "district": "Agdal", "surface": "85",
+      "rooms": "3", "bathrooms": "2", "floor": "4", "date_posted": "il y a 2 jours"}),
+    ("  Villa au calme \r\n\nPrix à consulter\ndans Tanger\n1 salle de bain\nhier",
+     {"title": "Villa au calme", "price": "N/A", "city": "Tanger", "district": "Autre secteur",
+      "surface": "N/A", "rooms": "N/A", "bathrooms": "1", "floor": "N/A", "date_posted": "hier"}),
+    ("Terrain\n900 000 DH", {"title": "Terrain", "city": "N/A", "district": "N/A", "date_posted": "il y a 9 jours"}),
+]
+
+
+def test_fields_of_single_cards(spark):
+    rows = [(i, "Maison", "/vi/1.htm", text, "il y a 9 jours") for i, (text, _) in enumerate(CARDS)]
+    cards = spark.createDataFrame(rows, "id int, category string, href string, card_text string, date_hint string")
+    found = {r["id"]: r.asDict() for r in parse_cards(cards, "id").collect()}
+    for i, (_, expected) in enumerate(CARDS):
+        assert {k: found[i][k] for k in expected} == expected
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -92,11 +92,10 @@ def test_purge_keeps_empty_table_and_ids_continue(spark, sf0001):
     store = _store(spark, sf0001)
     raw = read_table(spark, sf0001, "raw_listings")
     store.stage_load(raw, "x")
-    offset = daily.next_id_offset(store)
     assert store.purge_staging() == raw.count()
     staged = store.read(STAGING)
     assert staged.count() == 0 and len(staged.columns) == 15
-    assert offset >= raw.agg(F.max("id")).first()[0]
+    assert daily.next_id_offset(store) >= raw.agg(F.max("id")).first()[0]
 
 
 def test_init_layers_is_repeatable(spark):

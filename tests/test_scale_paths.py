@@ -4,10 +4,15 @@ held to their error bounds, over whole tables."""
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from immoflow.functions.ratios import mean_half_away
+from immoflow.operators.components import connected_components
 from immoflow.operators.ids import assign_ids
+from immoflow.operators.joins import small_table
 from immoflow.operators.quantiles import exact_percentiles
 from immoflow.plans import jobs
 from tests.compare import assert_same_rows, rows_of
@@ -226,3 +231,32 @@ def test_sketch_branch_of_approx_percentiles(spark, sf001):
         vals = groups[r["category"]]
         for f, col in ((0.25, "p25"), (0.75, "p75")):
             assert _rank_ok(vals, r[col], f, 0.01 * len(vals)), (r["category"], col)
+
+
+def test_ids_stay_unique_when_ranges_are_sampled(spark):
+    text = F.repeat(F.lit("x"), 200)
+    df = spark.range(0, 30_000, numPartitions=1).select((F.col("id") * 7919 % 30_011).alias("k"), text.alias("body"))
+    row = assign_ids(df, ["k"], 5, partitions=8).agg(
+        F.countDistinct("id"), F.min("id"), F.max("id")).first()
+    assert tuple(row) == (30_000, 6, 30_005)
+
+
+def test_small_table_follows_replaced_files(spark, tmp_path):
+    path = str(tmp_path / "batch")
+    for size in (3, 5):
+        spark.range(size).write.mode("overwrite").parquet(path)
+        assert small_table(spark.read.parquet(path)).count() == size
+
+
+def test_mean_of_prices_beyond_64_bits(spark):
+    prices = spark.sql("SELECT CAST('99999999999999999999' AS DECIMAL(20,0)) AS p")
+    mean = prices.agg(F.sum("p").alias("s"), F.count("p").alias("n")).select(
+        mean_half_away(F.col("s"), F.col("n"), 2, 21, T.DecimalType(31, 0)).alias("m")).first()[0]
+    assert mean == Decimal("99999999999999999999.00")
+
+
+def test_components_of_a_long_chain(spark, tmp_path):
+    chain = spark.range(1_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(chain, str(tmp_path))
+    assert found.agg(F.count("node"), F.max("root")).first() == (1_001, 0)
+    assert len(list(tmp_path.glob("round_*"))) <= 20
