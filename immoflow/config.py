@@ -34,28 +34,6 @@ ENGLISH_MONTHS = (
     "july", "august", "september", "october", "november", "december",
 )
 
-# Named HTML entities decoded in card text: the markup characters and the
-# Latin-1 letters and signs that French listings use.
-HTML_ENTITIES = (
-    ("quot", '"'), ("apos", "'"), ("lt", "<"), ("gt", ">"), ("nbsp", " "),
-    ("copy", "©"), ("reg", "®"), ("deg", "°"), ("sup2", "²"),
-    ("euro", "€"), ("laquo", "«"), ("raquo", "»"),
-    ("hellip", "…"), ("ndash", "–"), ("mdash", "—"),
-    ("lsquo", "‘"), ("rsquo", "’"), ("ldquo", "“"), ("rdquo", "”"),
-    ("middot", "·"), ("times", "×"),
-    ("agrave", "à"), ("aacute", "á"), ("acirc", "â"), ("auml", "ä"),
-    ("ccedil", "ç"),
-    ("egrave", "è"), ("eacute", "é"), ("ecirc", "ê"), ("euml", "ë"),
-    ("icirc", "î"), ("iuml", "ï"),
-    ("ocirc", "ô"), ("ouml", "ö"),
-    ("ugrave", "ù"), ("ucirc", "û"), ("uuml", "ü"),
-    ("yuml", "ÿ"), ("oelig", "œ"), ("aelig", "æ"),
-    ("Agrave", "À"), ("Acirc", "Â"), ("Ccedil", "Ç"),
-    ("Egrave", "È"), ("Eacute", "É"), ("Ecirc", "Ê"), ("Euml", "Ë"),
-    ("Icirc", "Î"), ("Iuml", "Ï"), ("Ocirc", "Ô"),
-    ("Ugrave", "Ù"), ("Ucirc", "Û"), ("OElig", "Œ"),
-)
-
 # Column order of the raw CSV backup and of parsed cards.
 RAW_TEXT_COLUMNS = (
     "category", "title", "price", "city", "district", "surface", "rooms",

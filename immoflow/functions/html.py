@@ -8,24 +8,30 @@ anchor-like text inside them never becomes a card.
 
 from __future__ import annotations
 
+import json
 import re
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from immoflow import config
-from immoflow.functions.text import lines, literal_map
+from immoflow.functions.text import lines
 
 NOISE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
-ANCHOR = r"(?is)<a\b[^>]*>.*?</a\s*>"
-HREF_ATTR = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-ANCHOR_SHELL = r"(?is)^<a\b[^>]*>|</a\s*>$"
-LINE_TAGS = r"(?i)</?(?:p|div|li|span|br)\b[^>]*>"
-ANY_TAG = r"<[^>]*>"
+# The attributes of a tag; a quoted value may hold ">".
+QUOTED = r"""\s*+(?:"[^"]*+"|'[^']*+')?+"""
+ATTRIBUTES = rf"(?:[^>=]++|={QUOTED})*+"
+BEFORE_HREF = rf"(?:[^>=\s]++|\s(?!href\s*=)|={QUOTED})*+"
+ANCHOR = rf"(?is)<a\b{ATTRIBUTES}>.*?</a\s*>"
+HREF_ATTR = rf"""(?is)^<a\b{BEFORE_HREF}\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+ANCHOR_SHELL = rf"(?is)^<a\b{ATTRIBUTES}>|</a\s*>$"
+LINE_TAGS = rf"(?i)</?(?:p|div|li|span|br)\b{ATTRIBUTES}>"
+ANY_TAG = f"<{ATTRIBUTES}>"
 # The first element whose own text (after any empty child elements) mentions
 # "il y a", with the rest of that element up to its closing tag.
 DATE_ELEMENT = (
-    r"(?s)<([A-Za-z][A-Za-z0-9]*)\b[^>]*>"
+    rf"(?s)<([A-Za-z][A-Za-z0-9]*)\b{ATTRIBUTES}>"
     r"(?:<([A-Za-z][A-Za-z0-9]*)\b[^>]*>\s*</\2\s*>|<[A-Za-z][A-Za-z0-9]*\b[^>]*/>"
     r"|<(?:br|img|wbr|hr|input)\b[^>]*>)*"
     r"([^<]*il y a.*?)</\1\s*>"
@@ -33,6 +39,8 @@ DATE_ELEMENT = (
 URL_SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*):"
 URL_ORIGIN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 URL_DIRECTORY = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(?:[^?#]*/)?)"
+URL_PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)"
+DOT_SEGMENT = r"^[A-Za-z][A-Za-z0-9+.-]*://[^?#]*/\.{1,2}(?:[/?#]|\z)"
 
 
 def strip_noise(html: Column) -> Column:
@@ -49,7 +57,7 @@ def listing_anchor_pattern(href_part: str = ".htm") -> str:
     """Anchors whose first href attribute value contains ``href_part``."""
     part = re.escape(href_part)
     value = (rf'"[^"]*{part}[^"]*"|\'[^\']*{part}[^\']*\'|[^\s"\'>]*{part}[^\s"\'>]*')
-    return rf"(?is)<a\b(?=[^>]*?\shref\s*=\s*(?:{value}))[^>]*>.*?</a\s*>"
+    return rf"(?is)<a\b(?={BEFORE_HREF}\shref\s*=\s*(?:{value})){ATTRIBUTES}>.*?</a\s*>"
 
 
 def listing_anchors(clean_html: Column, href_part: str = ".htm") -> Column:
@@ -62,8 +70,12 @@ def listing_anchors(clean_html: Column, href_part: str = ".htm") -> Column:
 ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 
+# Every named entity that HTML defines, as a JSON object.
+NAMED_ENTITIES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+
+
 def _entity_map() -> Column:
-    return literal_map(config.HTML_ENTITIES)
+    return F.from_json(F.lit(NAMED_ENTITIES), "map<string,string>")
 
 
 def _code_point_text(digits: Column, radix: int) -> Column:
@@ -80,7 +92,7 @@ def _decoded(entity: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric entities and the named ones of ``config.HTML_ENTITIES``.
+    """Decode numeric and named entities.
 
     Entities are found once, in the original text, and each distinct one is
     replaced; ``&amp;`` is replaced last, so an escaped entity such as
@@ -98,17 +110,31 @@ def raw_href(anchor: Column) -> Column:
     return F.concat(*values)
 
 
+def _without_dot_segments(url: Column) -> Column:
+    """The URL with the ``.`` and ``..`` steps of its path taken."""
+    steps = F.split(F.regexp_extract(url, URL_PATH, 1), "/", -1)
+    # The first piece is the empty one before the root's slash; ".." never removes it.
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda path, step: (
+        F.when(step == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(1))))
+        .when(step == ".", path).otherwise(F.concat(path, F.array(step)))))
+    folder = F.when(F.element_at(steps, -1).isin(".", ".."), F.lit("/")).otherwise(F.lit(""))
+    path = F.concat(F.array_join(taken, "/"), folder)
+    rest = F.regexp_extract(url, r"(?s)^[^?#]*(.*)", 1)
+    return F.when(url.rlike(DOT_SEGMENT), F.concat(F.regexp_extract(url, URL_ORIGIN, 1), path, rest)) \
+        .otherwise(url)
+
+
 def resolve_url(href: Column, page_url: Column) -> Column:
-    """Resolve ``href`` against the page URL the way a browser does for the
-    common forms: absolute, scheme-relative, root-relative, query, fragment and
-    path-relative references (dot segments are kept as written)."""
+    """Resolve ``href`` against the page URL the way a browser does: absolute,
+    scheme-relative, root-relative, query, fragment and path-relative
+    references, with dot segments taken."""
     scheme = F.regexp_extract(page_url, URL_SCHEME, 1)
     origin = F.regexp_extract(page_url, URL_ORIGIN, 1)
     directory = F.regexp_extract(page_url, URL_DIRECTORY, 1)
     directory = F.when(directory.endswith("/"), directory).otherwise(F.concat(directory, F.lit("/")))
     without_query = F.regexp_extract(page_url, r"^([^?#]*)", 1)
     without_fragment = F.regexp_extract(page_url, r"^([^#]*)", 1)
-    return (
+    return _without_dot_segments(
         F.when(href.rlike(URL_SCHEME), href)
         .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
         .when(href.startswith("/"), F.concat(origin, href))

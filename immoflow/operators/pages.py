@@ -32,7 +32,7 @@ def label_pages(pages: DataFrame, catalog: DataFrame, max_pages: int = config.MA
     labelled = pages.select(
         "*",
         F.substring_index(pages.url, "?", 1).alias("_base"),
-        F.when(p.rlike(r"^[0-9]{1,9}\z"), p.cast("int")).alias("page_no"),
+        F.when(p.rlike(r"^0*[0-9]{1,9}\z"), p.cast("int")).alias("page_no"),
     )
     if catalog_rows is None:
         catalog_rows = catalog.count()

@@ -65,6 +65,8 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
         return result.select(
             *groups, *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(names)]
         )
+    # More buckets for larger groups, so that a bucket stays within the bound.
+    buckets = max(buckets, 2 * -(-largest // max_group_values))
     return _bucketed_percentiles(counts, stats, groups, value, fractions, buckets)
 
 
@@ -149,35 +151,15 @@ def _bucketed_percentiles(counts: DataFrame, stats: DataFrame, groups: list[str]
     ])
 
 
-SMALL_GROUP_ROWS = 10_000
-
-
 def approx_percentiles(df: DataFrame, groups: list[str], value: str,
-                       fractions: dict[str, float], accuracy: int = 10000,
-                       small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
-    """Percentiles that are values of the group, for groups too large to rank.
-
-    A group with more than ``small_group_rows`` values gets a mergeable
-    sketch (``percentile_approx``), whose result lies within about
-    n / ``accuracy`` ranks of the target. A smaller group, whose size is
-    checked first, is ranked exactly and gives the value at the rank nearest
-    to ``1 + f * (n - 1)``.
+                       fractions: dict[str, float], accuracy: int = 10000) -> DataFrame:
+    """Percentiles that are values of the group, from a mergeable sketch.
+
+    The result lies less than one rank, or about n / ``accuracy`` ranks, from
+    ``1 + f * (n - 1)``; NULL values don't count, and a group without any has
+    no row. Each task sends one sketch per group, so a hot group isn't gathered.
     """
-    present = df.where(F.col(value).isNotNull()).select(*groups, value)
-    sizes, keys = _renamed(present.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")), groups)
-    sizes = small_table(sizes)
-    sized = present.join(sizes, _on(present, sizes, groups, keys)).select(*groups, value, "_n")
     wanted = [float(f) for f in fractions.values()]
-    large = sized.where(F.col("_n") > small_group_rows).groupBy(*groups).agg(
+    return df.where(F.col(value).isNotNull()).groupBy(*groups).agg(
         F.percentile_approx(F.col(value), wanted, accuracy).alias("_p")
     ).select(*groups, *[F.col("_p")[i].cast("double").alias(n) for i, n in enumerate(fractions)])
-    order = Window.partitionBy(*groups).orderBy(value)
-    ranked = sized.where(F.col("_n") <= small_group_rows).withColumn(
-        "_rank", F.row_number().over(order))
-    picks = [
-        F.max(F.when(F.col("_rank") == F.round(1 + F.lit(f) * (F.col("_n") - 1)), F.col(value)))
-        .cast("double").alias(n)
-        for n, f in fractions.items()
-    ]
-    small = ranked.groupBy(*groups).agg(*picks)
-    return small.unionByName(large)

@@ -26,8 +26,10 @@ def run_checks(clean: DataFrame, fact: DataFrame, features: DataFrame, dim: Data
     sanity = {r["source"]: (r["min_p"], r["max_p"], r["avg_p"])
               for r in reports.price_sanity(fact, features).collect()}
     violations = reports.check_keys(clean)
-    n_violations = violations.count()
-    worst = violations.orderBy(F.desc("rows")).limit(3).collect()
+    # One row per key and problem, however many values are affected.
+    kinds = violations.groupBy("key_name", "problem").agg(
+        F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows")).orderBy("key_name", "problem").collect()
+    n_violations = sum(k["values"] for k in kinds)
     rows = [
         ("layer_counts", counts.get("Clean Layer") == counts.get("Fact Table"),
          f"clean={counts.get('Clean Layer')} fact={counts.get('Fact Table')}"),
@@ -36,8 +38,8 @@ def run_checks(clean: DataFrame, fact: DataFrame, features: DataFrame, dim: Data
          f"fact={sanity.get('Fact Table')} features={sanity.get('ML OBT')}"),
         ("key_violations", n_violations == 0,
          f"violations={n_violations}"
-         + "".join(f"; {w['key_name']} {w['problem']} {w['key_value']} x{w['rows']}"
-                   for w in worst)),
+         + "".join(f"; {k['key_name']} {k['problem']}: {k['values']} values, {k['rows']} rows"
+                   for k in kinds)),
     ]
     return spark.createDataFrame(rows, "check_name string, passed boolean, detail string") \
         .withColumn("checked_at", run_ts_literal(checked_at))

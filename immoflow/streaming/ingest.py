@@ -70,8 +70,9 @@ def link_first_sightings(spark: SparkSession, landing_dir: str, stored_links: Da
     """First sighting of every listing link not already in the clean table.
 
     State (per link: earliest arrival, its card id, sightings) lives in the
-    checkpoint, so restarts continue the counts; links never expire. Returns
-    the result table as last written.
+    checkpoint, so restarts continue the counts; links never expire. Each batch
+    writes only the links that it changed, into a folder of its own that a
+    retry overwrites. Returns the latest row of every link.
     """
     cards = card_ops.filter_listing_links(card_ops.skip_bad_cards(card_stream(spark, landing_dir)))
     fresh = cards.join(stored_links.select(F.col("link").alias("href")), "href", "left_anti")
@@ -84,11 +85,14 @@ def link_first_sightings(spark: SparkSession, landing_dir: str, stored_links: Da
         F.col("_first.arrived_at").alias("first_arrived_at"),
         "sightings",
     )
-    _run_available(
-        first.writeStream.outputMode("complete").foreachBatch(_replace_result(output_dir)),
-        checkpoint_dir,
-    )
-    return spark.read.parquet(output_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+    _run_available(first.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
+    latest = F.max_by(F.struct("first_card_id", "first_arrived_at", "sightings"), "batch")
+    return spark.read.parquet(output_dir).groupBy("href").agg(latest.alias("_latest")) \
+        .select("href", "_latest.*")
 
 
 def running_page_yield(spark: SparkSession, landing_dir: str, checkpoint_dir: str,

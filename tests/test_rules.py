@@ -200,11 +200,11 @@ def test_label_pages_edge_cases(spark):
         (1, f"{base}?p=3"), (2, f"{base}?o=1&p=4"), (3, f"{base}?p=4&o=1"), (4, f"{base}?p=abc"),
         (5, f"{base}?p=0"), (6, f"{base}?p=51"), (7, f"{base}/?p=2"), (8, f"{base}"),
         (9, f"{base}?p=007"), (10, f"{base.upper()}?p=1"), (11, f"{base}?pp=2"),
-        (12, f"{base}?p=50"),
+        (12, f"{base}?p=50"), (13, f"{base}?p=0000000000012"),
     ], "page_id long, url string")
     catalog = spark.createDataFrame([("Maison", base)], "category string, base_url string")
     got = {r["page_id"]: r["page_no"] for r in label_pages(pages, catalog).collect()}
-    assert got == {1: 3, 2: 4, 3: 4, 9: 7, 12: 50}
+    assert got == {1: 3, 2: 4, 3: 4, 9: 7, 12: 50, 13: 12}
 
 
 @pytest.mark.parametrize("href,expected", [
@@ -212,6 +212,10 @@ def test_label_pages_edge_cases(spark):
     ("//cdn.example/x.htm", "https://cdn.example/x.htm"),
     ("/fr/vi/1.htm", "https://annonces.example/fr/vi/1.htm"),
     ("vi/2.htm", "https://annonces.example/fr/tout/vi/2.htm"),
+    ("../vi/3.htm", "https://annonces.example/fr/vi/3.htm"),
+    ("./a/../../b/4.htm?u=../x", "https://annonces.example/fr/b/4.htm?u=../x"),
+    ("/../../5.htm", "https://annonces.example/5.htm"),
+    ("../..", "https://annonces.example/"),
     ("?p=2", "https://annonces.example/fr/tout/maisons?p=2"),
     ("#top", "https://annonces.example/fr/tout/maisons?p=1#top"),
 ])
@@ -242,3 +246,16 @@ def test_cut_at_empty_page_on_built_pages(spark):
     counted = with_page_cards(label_pages(pages, catalog)).withColumn("n_cards", F.size("cards"))
     kept = {r["page_id"] for r in cut_at_empty_page(counted, 3).collect()}
     assert kept == {1, 2, 5}
+
+
+def test_cards_with_entities_and_marks_in_attributes(spark):
+    from immoflow.operators.pages import extract_cards
+
+    # A page made up for the test.
+    page = ("""<a title="a > b" data-x='href=".htm"' href="../vi/1.htm?a=1&amp;b=2"><img alt="5 > 3" src=x.png>"""
+            """<p class=big title='x>y'>Espa&ntilde;a &frac12; &bull; &#233; &amp;eacute; &nosuch;</p></a>"""
+            """<a title="see >.htm" href="/other">no listing</a>""")
+    pages = spark.createDataFrame([(1, "https://x.example/fr/tout/maisons?p=1", page)],
+                                  "page_id long, url string, html string")
+    assert [tuple(r) for r in extract_cards(pages).collect()] == [
+        (1, 0, "https://x.example/fr/vi/1.htm?a=1&b=2", "España ½ • é &eacute; &nosuch;")]

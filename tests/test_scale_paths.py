@@ -39,9 +39,8 @@ def test_bucketed_percentiles_with_repeated_values_and_null_group(spark):
 
 
 def _rank_ok(values, got, f, slack):
-    # Below 50 values no single value can lie within 0.01 * n ranks of an
-    # interpolated position, so the nearest rank (half a rank away) is allowed.
-    slack = max(slack, 0.5)
+    # Between two ranks, either neighbour is right.
+    slack = max(slack, 0.999)
     values = sorted(values)
     n = len(values)
     target = 1 + f * (n - 1)
@@ -215,22 +214,31 @@ def test_phone_clusters_on_chains_and_hubs(spark):
     assert "l/g" not in sizes and "l/h" not in sizes
 
 
-def test_sketch_branch_of_approx_percentiles(spark, sf001):
+def test_approx_percentiles_of_any_group_size(spark):
     from immoflow.operators.quantiles import approx_percentiles
 
-    clean = spark.read.parquet(f"{sf001}/stored_listings.parquet").select(
-        "category", F.col("price_per_m2").cast("double").alias("v"))
-    groups = {}
-    for r in clean.collect():
-        groups.setdefault(r["category"], []).append(r["v"])
-    got = approx_percentiles(clean, ["category"], "v", {"p25": 0.25, "p75": 0.75},
-                             small_group_rows=100).collect()
-    assert {r["category"] for r in got} == set(groups)
-    assert any(len(v) > 100 for v in groups.values())
+    sizes = (1, 2, 3, 4, 5, 10, 99, 60_000)
+    rows = spark.createDataFrame([(n,) for n in sizes], "n int").select(
+        "n", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("v")).repartition(4)
+    got = approx_percentiles(rows, ["n"], "v", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).collect()
+    assert sorted(r["n"] for r in got) == list(sizes)
     for r in got:
-        vals = groups[r["category"]]
-        for f, col in ((0.25, "p25"), (0.75, "p75")):
-            assert _rank_ok(vals, r[col], f, 0.01 * len(vals)), (r["category"], col)
+        for f, value in ((0.25, r["p25"]), (0.5, r["p50"]), (0.75, r["p75"])):
+            off = abs(value - (1 + f * (r["n"] - 1)))
+            assert off < 1 or off <= 0.01 * r["n"], (r, f)
+
+
+def test_model_learns_from_thousands_of_districts(spark):
+    from immoflow.operators.model import holdout_predictions
+
+    district = F.col("id") % 5_000
+    features = spark.range(20_000).select(
+        F.lit("Maison").alias("category"), F.lit("Rabat").alias("city"),
+        F.concat(F.lit("d"), district).alias("district"), (F.col("id") % 97 + 40).alias("surface_m2"),
+        *[F.lit(2).alias(c) for c in ("rooms", "bathrooms", "floor", "property_age_years")],
+        (district + 1_000).alias("price_per_m2"))
+    off = F.avg(F.abs(F.col("predicted_price_per_m2") - F.col("price_per_m2")))
+    assert holdout_predictions(features).agg(off).first()[0] < 800  # guessing the mean is off by 1250
 
 
 def test_ids_stay_unique_when_ranges_are_sampled(spark):
