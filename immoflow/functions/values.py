@@ -61,7 +61,7 @@ def _month_map() -> Column:
     )
 
 
-def resolve_day_month(text: Column, as_of: dt.date) -> Column:
+def resolve_day_month(text: Column, as_of: dt.date | Column) -> Column:
     """'5 mars' or '12 March' as that day and month in the run date's year.
 
     French and English month names in any case are read; text after the month
@@ -69,7 +69,7 @@ def resolve_day_month(text: Column, as_of: dt.date) -> Column:
     """
     day = F.regexp_extract(text, DAY_MONTH, 1).try_cast("int")
     month = F.try_element_at(_month_map(), F.lower(F.regexp_extract(text, DAY_MONTH, 2)))
-    iso = F.concat_ws("-", F.lit(str(as_of.year)), month.cast("string"), day.cast("string"))
+    iso = F.concat_ws("-", F.year(F.lit(as_of)).cast("string"), month.cast("string"), day.cast("string"))
     return F.when(text.rlike(DAY_MONTH), F.try_to_date(iso, "yyyy-M-d"))
 
 
@@ -79,12 +79,13 @@ def joined_digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "").try_cast("int")
 
 
-def relative_date_from_parts(text: Column, low: Column, n: Column, as_of: dt.date) -> Column:
+def relative_date_from_parts(text: Column, low: Column, n: Column,
+                             as_of: dt.date | Column) -> Column:
     """:func:`resolve_relative_date` from the text, its lower-case form and
     its joined digits, each given as a column so it is computed once."""
     run_date = F.lit(as_of)
-    max_days = (as_of - dt.date(1, 1, 1)).days
-    max_months = (as_of.year - 1) * 12 + (as_of.month - 1)
+    max_days = F.datediff(run_date, F.to_date(F.lit("0001-01-01")))
+    max_months = (F.year(run_date) - 1) * 12 + F.month(run_date) - 1
     days_back = F.when(n <= max_days, F.date_sub(run_date, n))
     months_back = F.when(n <= max_months, F.add_months(run_date, -n))
     return (

@@ -159,25 +159,27 @@ def classify(typed: DataFrame, fences: DataFrame, stored_links: DataFrame,
     )
 
 
-def run_ts_literal(run_ts: dt.datetime) -> Column:
+def run_ts_literal(run_ts: dt.datetime | Column) -> Column:
+    if isinstance(run_ts, Column):
+        return run_ts
     return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def stamp_audit(df: DataFrame, name: str, run_ts: dt.datetime) -> DataFrame:
+def stamp_audit(df: DataFrame, name: str, run_ts: dt.datetime | Column) -> DataFrame:
     """Add an audit timestamp column (``scraped_at`` or ``cleaned_at``) set to
     the run time; the rules never read it."""
     return df.withColumn(name, run_ts_literal(run_ts))
 
 
-def to_clean_rows(classified: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def to_clean_rows(classified: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
     """Kept rows in the clean table's layout."""
-    kept = classified.where(F.col("reason") == KEPT).select(
+    kept = classified.where(F.col("reason") == KEPT)
+    return stamp_audit(kept, "cleaned_at", run_ts).select(
         "id", "category", "title", "price_dh", "city", "district", "surface_m2", "rooms",
         "bathrooms", "floor", "property_age_years",
         price_per_m2(F.col("price_dh"), F.col("surface_m2")).alias("price_per_m2"),
-        "announcement_date", "link",
+        "announcement_date", "link", "cleaned_at",
     )
-    return stamp_audit(kept, "cleaned_at", run_ts)
 
 
 def clean_listings(typed: DataFrame, stored: DataFrame, run_ts: dt.datetime,
@@ -229,7 +231,7 @@ def quartiles_with_fences(quartiles: DataFrame, k: float = config.IQR_K) -> Data
     """Quartiles with lower = p25 - k * IQR and upper = p75 + k * IQR."""
     iqr = F.col("p75") - F.col("p25")
     return quartiles.select(
-        "category", "p25", "p75",
+        "*",
         (F.col("p25") - F.lit(k) * iqr).alias("lower_bound"),
         (F.col("p75") + F.lit(k) * iqr).alias("upper_bound"),
     )

@@ -292,3 +292,67 @@ def listing_age_profile(clean: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.avg("price_per_m2").cast("double").alias("avg_price_m2"),
     )
+
+
+def outlier_share_by_load(typed: DataFrame, fences: DataFrame,
+                          min_price: int = config.MIN_PRICE) -> DataFrame:
+    """Per load day and category: rows priced above ``min_price`` and the share
+    of them outside the category's fences. ``typed`` has a load_date column."""
+    bounds = fences.withColumnRenamed("category", "_category")
+    price = F.col("price_dh")
+    outside = F.count_if((price < F.col("lower_bound")) | (price > F.col("upper_bound")))
+    return (
+        typed.where(price > min_price)
+        .join(bounds, F.col("category").eqNullSafe(F.col("_category")))
+        .groupBy("load_date", "category")
+        .agg(F.count(F.lit(1)).alias("priced_rows"), outside.alias("outside_rows"))
+        .withColumn("outside_share", F.col("outside_rows") / F.col("priced_rows"))
+    )
+
+
+UNREAD_FIELDS = ("price", "city", "surface")
+USUAL_DAYS = 7
+
+
+def collection_health(raw: DataFrame) -> DataFrame:
+    """Per category and calendar day, days without rows included: staged rows,
+    rows with a field that the parser didn't find, and the means of both over
+    the week before. The first day of the table has no means."""
+    unread = F.lit(False)
+    for name in UNREAD_FIELDS:
+        unread = unread | F.coalesce(F.col(name) == config.NOT_FOUND, F.lit(False))
+    counts = raw.groupBy("category", F.to_date("scraped_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.count_if(unread).alias("unread_rows"))
+    first, last = raw.agg(F.to_date(F.min("scraped_at")), F.to_date(F.max("scraped_at"))).first()
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    no_rows = F.lit(0).cast("long")
+    idle = raw.select("category").distinct().select(
+        "category", F.explode(days).alias("load_date"), no_rows.alias("staged_rows"),
+        no_rows.alias("unread_rows"))
+    before = Window.partitionBy("category").orderBy("load_date").rowsBetween(-USUAL_DAYS, -1)
+    return (
+        counts.unionByName(idle).groupBy("category", "load_date")
+        .agg(F.sum("staged_rows").alias("staged_rows"), F.sum("unread_rows").alias("unread_rows"))
+        .withColumn("usual_rows", F.avg("staged_rows").over(before))
+        .withColumn("usual_unread_rows", F.avg("unread_rows").over(before))
+    )
+
+
+def market_price_index(clean: DataFrame) -> DataFrame:
+    """Price level of each month against the first one (100), comparing only
+    categories and cities on offer in both and weighing them by their listings
+    in the first month, so that a change of what is on offer doesn't count."""
+    segments = clean.where(F.col("announcement_date").isNotNull()).groupBy(
+        F.trunc("announcement_date", "month").alias("month"), "category", "city",
+    ).agg(F.count(F.lit(1)).alias("rows"), F.avg("price_per_m2").cast("double").alias("price"))
+    start = clean.agg(F.trunc(F.min("announcement_date"), "month")).first()[0]
+    base = segments.where(F.col("month") == F.lit(start)).select(
+        F.col("category").alias("_category"), F.col("city").alias("_city"),
+        F.col("rows").alias("weight"), F.col("price").alias("base_price"))
+    same = F.col("category").eqNullSafe(F.col("_category")) & F.col("city").eqNullSafe(F.col("_city"))
+    now, then = F.sum(F.col("weight") * F.col("price")), F.sum(F.col("weight") * F.col("base_price"))
+    return segments.join(base, same, "left").groupBy("month").agg(
+        F.sum("rows").alias("listings"), F.count("weight").alias("segments"),
+        F.try_divide(100 * now, then).alias("price_index"),
+    ).select(F.year("month").alias("year"), F.month("month").alias("month"),
+             "listings", "segments", "price_index")

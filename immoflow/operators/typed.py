@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from immoflow.functions import values as fv
 from immoflow.operators.parallelism import spread
 
 
-def type_listings(raw: DataFrame, as_of: dt.date, keep_raw: tuple[str, ...] = ()) -> DataFrame:
+def type_listings(raw: DataFrame, as_of: dt.date | Column,
+                  keep_raw: tuple[str, ...] = ()) -> DataFrame:
     """Redacted title, numeric price and counts, age and date; category, city,
     district and link unchanged; ``details`` and ``scraped_at`` dropped.
 
-    ``keep_raw`` names staged columns to carry along as ``raw_<name>``.
+    ``as_of`` is the run date, or a column of ``raw`` that gives each row its
+    own. ``keep_raw`` names staged columns to carry along as ``raw_<name>``.
     The regex typing is spread over all cores when the scan has few
     partitions.
     """

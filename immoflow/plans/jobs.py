@@ -21,7 +21,9 @@ from immoflow.functions import warehouse as fw
 from immoflow.functions.text import lines
 from immoflow.operators import cards as card_ops
 from immoflow.operators import cleaning, pages as page_ops, reports, warehouse
+from immoflow.operators.comparables import appraise
 from immoflow.operators.graph import shared_phone_clusters as phone_clusters
+from immoflow.operators.history import price_history, rebuild_clean_rows
 from immoflow.operators.ids import assign_ids as number_rows, id_offset
 from immoflow.operators.model import holdout_predictions
 from immoflow.operators.typed import type_listings as typed_batch
@@ -595,3 +597,43 @@ def district_price_trend(spark, data_dir):
 def listing_age_profile(spark, data_dir):
     """Clean listings per category by days since announcement."""
     return reports.listing_age_profile(_clean(spark, data_dir), AS_OF)
+
+
+# -- history and market --------------------------------------------------------------
+
+def rebuild_clean_history(spark, data_dir):
+    """The clean table rebuilt from all staged rows as if each day's run had
+    happened in turn, written to a new store."""
+    store = _store(spark, "rebuilt_history")
+    store.append(CLEAN, rebuild_clean_rows(_raw(spark, data_dir), f"{store.root}/work"))
+    return store.read(CLEAN)
+
+
+def listing_price_history(spark, data_dir):
+    """Every asking price of each link, staged or stored, and from when to when it held."""
+    typed = _typed(spark, data_dir, ("scraped_at",))
+    believable = cleaning.filter_outliers(cleaning.filter_price_floor(typed), cleaning.batch_fences(typed))
+    return price_history(believable.withColumnRenamed("raw_scraped_at", "seen_at"),
+                         _clean(spark, data_dir))
+
+
+def appraise_by_comparables(spark, data_dir):
+    """Every clean listing's price beside the five of its district closest in size."""
+    return appraise(_clean(spark, data_dir))
+
+
+def market_price_index(spark, data_dir):
+    """Monthly price index over categories and cities on offer in both months."""
+    return reports.market_price_index(_clean(spark, data_dir))
+
+
+def collection_health(spark, data_dir):
+    """Rows staged and rows with unread fields per day and category, beside the week before."""
+    return reports.collection_health(_raw(spark, data_dir))
+
+
+def category_price_outlier_share(spark, data_dir):
+    """Share of priced rows outside their category's fences, per staging load."""
+    typed = _typed(spark, data_dir, ("scraped_at",))
+    return reports.outlier_share_by_load(
+        typed.withColumn("load_date", F.to_date("raw_scraped_at")), cleaning.batch_fences(typed))
