@@ -6,6 +6,7 @@ from __future__ import annotations
 NOT_FOUND = "N/A"  # field not found on the card
 NO_DISTRICT = "Autre secteur"  # a city was found without a district
 NO_DATE = "Date Unknown"  # the card shows no relative date
+RELATIVE_DATE_MARK = "il y a"
 UNKNOWN_DISTRICT = "Unknown"  # a NULL district as the warehouse shows it
 PHONE_MARKER = "[PHONE_REDACTED]"
 

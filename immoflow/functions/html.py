@@ -28,14 +28,14 @@ HREF_ATTR = rf"""(?is)^<a\b{BEFORE_HREF}\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\
 ANCHOR_SHELL = rf"(?is)^<a\b{ATTRIBUTES}>|</a\s*>$"
 LINE_TAGS = rf"(?i)</?(?:p|div|li|span|br)\b{ATTRIBUTES}>"
 ANY_TAG = f"<{ATTRIBUTES}>"
-# The first element whose own text (after any empty child elements) mentions
-# "il y a", with the rest of that element up to its closing tag.
-DATE_ELEMENT = (
-    rf"(?s)<([A-Za-z][A-Za-z0-9]*)\b{ATTRIBUTES}>"
-    r"(?:<([A-Za-z][A-Za-z0-9]*)\b[^>]*>\s*</\2\s*>|<[A-Za-z][A-Za-z0-9]*\b[^>]*/>"
-    r"|<(?:br|img|wbr|hr|input)\b[^>]*>)*"
-    r"([^<]*il y a.*?)</\1\s*>"
-)
+# A card's markup as tags and the texts between them.
+MARKUP_PIECE = rf"<{ATTRIBUTES}>|[^<]+"
+TAG_NAME = r"^</?([A-Za-z][A-Za-z0-9]*)"
+# An element that holds nothing but a text with a date.
+DATE_ONLY = (rf"<([A-Za-z][A-Za-z0-9]*)\b{ATTRIBUTES}>"
+             rf"([^<]*{config.RELATIVE_DATE_MARK}[^<]*)</\1\s*>")
+# Tags that open no element.
+CLOSED_TAG = r"(?is)^<(?:br|img|wbr|hr|input)\b|/>\z"
 URL_SCHEME = r"^([A-Za-z][A-Za-z0-9+.-]*):"
 URL_ORIGIN = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
 URL_DIRECTORY = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(?:[^?#]*/)?)"
@@ -44,8 +44,9 @@ DOT_SEGMENT = r"^[A-Za-z][A-Za-z0-9+.-]*://[^?#]*/\.{1,2}(?:[/?#]|\z)"
 
 
 def strip_noise(html: Column) -> Column:
-    """Remove script and style elements and comments."""
-    return F.regexp_replace(html, NOISE, "")
+    """Remove script and style elements and comments. An empty tag stays in their
+    place, as they part the texts around them."""
+    return F.regexp_replace(html, NOISE, "<!>")
 
 
 def anchors(clean_html: Column) -> Column:
@@ -169,10 +170,65 @@ def markup_text(fragment: Column) -> Column:
     return visible_text(bare_markup(fragment))
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _described(piece: Column, at: Column) -> Column:
+    """What a piece of markup does: opens or closes an element, or holds text."""
+    is_tag = piece.startswith("<")
+    text = F.when(piece.contains("&"), decode_entities(piece)).otherwise(piece)
+    name = F.lower(F.regexp_extract(piece, TAG_NAME, 1))
+    return F.struct(
+        at.alias("at"), name.alias("name"),
+        (is_tag & piece.startswith("</")).alias("closes"),
+        (is_tag & ~piece.startswith("</") & (name != "") & ~piece.rlike(CLOSED_TAG)).alias("opens"),
+        (~is_tag).alias("is_text"),
+        (~is_tag & text.contains(config.RELATIVE_DATE_MARK)).alias("mentions"))
+
+
+def _follow(state: Column, piece: Column) -> Column:
+    """Keep the open elements, innermost first, and the range of the first one
+    whose first text mentions a date."""
+    open_, start, end = state["open"], state["start"], state["end"]
+    inner, size = F.get(open_, F.lit(0)), F.size(open_)
+    first_text = piece["is_text"] & (size > 0) & ~inner["has_text"]
+    hit = first_text & piece["mentions"] & (start.isNull() | (inner["start"] < start))
+    depth = F.array_position(F.transform(open_, lambda e: e["name"]), piece["name"]).cast("int")
+    closes = piece["closes"] & (depth > 0)
+    ended = closes & end.isNull() & F.exists(F.slice(open_, 1, depth), lambda e: e["start"] == start)
+
+    def element(name: Column, at: Column, has_text: bool) -> Column:
+        return F.array(F.struct(name.alias("name"), at.alias("start"), F.lit(has_text).alias("has_text")))
+
+    return F.struct(
+        F.when(piece["opens"], F.concat(element(piece["name"], piece["at"], False), open_))
+        .when(closes, F.slice(open_, depth + 1, size))
+        .when(first_text, F.concat(element(inner["name"], inner["start"], True), F.slice(open_, 2, size)))
+        .otherwise(open_).alias("open"),
+        F.when(hit, inner["start"]).otherwise(start).alias("start"),
+        F.when(hit, F.lit(None)).when(ended, piece["at"]).otherwise(end).alias("end"))
+
+
 def date_element(inner: Column) -> Column:
-    """Markup of the first element inside the card whose own text mentions
-    'il y a' (case-sensitive), from that text to the element's end; '' if none."""
-    return F.regexp_extract(inner, DATE_ELEMENT, 3)
+    """Content of the first element inside the card whose first text of its own
+    mentions 'il y a' (case-sensitive); '' if none. Child elements before that
+    text don't matter, and later texts of an element don't count."""
+    nothing = F.struct(
+        F.array().cast("array<struct<name:string,start:int,has_text:boolean>>").alias("open"),
+        F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
+
+    def find(pieces: Column) -> Column:
+        found = F.aggregate(F.transform(pieces, _described), nothing, _follow)
+        return _once(found, lambda f: F.when(f["start"].isNotNull(), F.array_join(F.slice(
+            pieces, f["start"] + 2, F.coalesce(f["end"], F.size(pieces)) - f["start"] - 1), "")).otherwise(""))
+
+    # Most cards mention one date, in an element of its own: nothing to follow there.
+    mentions = F.regexp_count(inner, F.lit(config.RELATIVE_DATE_MARK))
+    return _once(F.regexp_extract(inner, DATE_ONLY, 2), lambda only: F.when(
+        (only != "") & (mentions == 1) & ~inner.contains("&#"), only,
+    ).otherwise(_once(F.regexp_extract_all(inner, F.lit(MARKUP_PIECE), 0), find)))
 
 
 def date_hint(element: Column) -> Column:

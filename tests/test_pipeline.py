@@ -80,6 +80,31 @@ def test_failed_load_keeps_staging_and_next_run_cleans_both(spark, sf0001):
     assert store.read(STAGING).count() == 0
 
 
+@pytest.mark.parametrize("place, step", [
+    (cleaning, "classify"),  # after the fences
+    (ListingStore, "insert_if_absent"),  # after the quarantine
+    (daily, "load_warehouse"),  # after the clean append
+])
+def test_load_can_be_retried_after_any_step(spark, sf0001, monkeypatch, place, step):
+    raw = read_table(spark, sf0001, "raw_listings")
+    store = _store(spark, sf0001)
+
+    def fail(*_, **__):
+        raise RuntimeError("made up for the test: load aborted")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(place, step, fail)
+        _run(store, raw, load_id="a")
+    _run(store, raw, load_id="a")
+    stored = read_table(spark, sf0001, "stored_listings")
+    added = store.read(CLEAN).join(stored.select("id"), "id", "left_anti")
+    expected = cleaning.clean_listings(type_listings(raw, AS_OF), stored, RUN_TS)
+    assert_same_rows(rows_of(added), rows_of(expected))
+    rejected = store.read_extra("staging.quarantine")
+    assert rejected.count() == rejected.select("id").distinct().count() == raw.count() - added.count()
+    assert csv_io.read_raw_backup(spark, f"{store.root}/backup").count() == raw.count()
+
+
 def test_retried_load_is_not_staged_twice(spark, sf0001):
     raw = read_table(spark, sf0001, "raw_listings")
     store = _store(spark, sf0001)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from immoflow.functions import cards as fc
+from immoflow.functions import html
 from immoflow.functions import values as fv
 from immoflow.functions import warehouse as fw
 from immoflow.functions.text import lines
@@ -259,3 +260,19 @@ def test_cards_with_entities_and_marks_in_attributes(spark):
                                   "page_id long, url string, html string")
     assert [tuple(r) for r in extract_cards(pages).collect()] == [
         (1, 0, "https://x.example/fr/vi/1.htm?a=1&b=2", "España ½ • é &eacute; &nosuch;")]
+
+
+@pytest.mark.parametrize("markup, hint", [
+    ("<p>Publié <b>ici</b> il y a 2 jours</p>", "Date Unknown"),
+    ("<span><i></i>il y a 2 jours</span>", "il y a 2 jours"),
+    ("<p><b>Vu</b> il y a 2 jours</p>", "Vu il y a 2 jours"),
+    ("<p><b>il y a 1 jour</b> il y a 2 jours</p>", "il y a 1 jour il y a 2 jours"),
+    ("<div><p>Studio</p><p><i>x</i><span>&#105;l y a 3 mois<br></span></p></div>", "il y a 3 mois"),
+    ("<p>neuf<!-- note -->il y a 2 jours</p>", "Date Unknown"),
+    ("il y a 2 jours", "Date Unknown"), ("<p>Il y a 2 jours</p>", "Date Unknown"), ("", "Date Unknown"),
+    ("<p>il y a 4 jours", "il y a 4 jours"),
+])
+def test_date_hint_reads_the_first_text_of_an_element(spark, markup, hint):
+    row = spark.createDataFrame([(markup,)], "m string").select(
+        html.date_element(html.strip_noise(F.col("m"))).alias("e"))
+    assert row.select(html.date_hint(F.col("e"))).first()[0] == hint
