@@ -1,6 +1,7 @@
 """A toxicity classifier that doesn't react to mere mentions of groups.
 
-Logistic regression over groups of letters. For training texts that mention a
+Logistic regression over groups of letters, whole words and the beginnings of
+words, which stand for a stem whatever its ending. For training texts that mention a
 group of people, a counterfactual is made by swapping in another group; the
 loss grows with the change of score between the two, so the model can't lean on
 who is mentioned.
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from immoflow.llm.labelled_sample import labelled_sample
 
 GROUP_BYTES = 5
+BEGINNING_BYTES = range(4, 9)
 ROWS_PER_LABEL = 4_000
 MAX_FEATURES = 4_096
-MIN_TEXTS = 6
+MIN_TEXTS = 4
 MIN_DEVIATION = 5.0
 RIDGE = 1e-3
 SWAP_WEIGHT = 4.0
@@ -40,6 +42,9 @@ IDENTITY_TERMS = (
     ("musulmán", "cristiano", "judío"), ("mujer", "hombre"),
 )
 _NEXT = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Everything but ASCII letters, digits and bytes of other characters separates words.
+_TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _MENTION = re.compile(r"\b(" + "|".join(sorted(_NEXT, key=len, reverse=True)) + r")\b")
 
 
@@ -60,9 +65,38 @@ def letter_codes(text: str) -> np.ndarray:
     return codes[~inside.any(axis=1)]
 
 
+def word_codes(text: str) -> np.ndarray:
+    """Every word as one number, and so every beginning of a longer word. No
+    number is that of a letter group, and all fit 63 bits."""
+    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace").translate(_TO_SPACE), np.uint8)
+    inside = data != ord(" ")
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    powers = np.cumprod(np.full(sizes.max(), _FACTOR))
+    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    words = np.add.reduceat(data[inside] * powers[place], first)
+    found = [words]
+    begun = np.zeros(len(starts), np.uint64)
+    for size in range(1, BEGINNING_BYTES.stop):
+        longer = sizes > size
+        starts, sizes, begun = starts[longer], sizes[longer], begun[longer]
+        begun = (begun + data[starts + size - 1] + np.uint64(1)) * _FACTOR
+        if size in BEGINNING_BYTES:
+            found.append(begun)
+    return np.concatenate(found) >> np.uint64(2) | np.uint64(1 << 62)
+
+
+def text_codes(text: str) -> np.ndarray:
+    """All features of a text, repeats included."""
+    return np.concatenate([letter_codes(text), word_codes(text)])
+
+
 @dataclass
 class ToxicityModel:
-    """Sorted codes of letter groups, their weights, and the weight of every text."""
+    """Sorted codes of features, their weights, and the weight of every text."""
 
     codes: np.ndarray
     weights: np.ndarray
@@ -74,13 +108,13 @@ class ToxicityModel:
 
     @staticmethod
     def _slot(codes: np.ndarray) -> np.ndarray:
-        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+        return (codes * _FACTOR) >> np.uint64(44)
 
     def present(self, text: str) -> np.ndarray:
-        """Places of the known letter groups that occur in a text."""
+        """Places of the known features that occur in a text."""
         if not len(self.codes):
             return np.empty(0, np.int64)
-        codes = letter_codes(text)
+        codes = text_codes(text)
         codes = np.unique(codes[self.maybe[self._slot(codes)]])
         places = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         return places[self.codes[places] == codes]
@@ -91,11 +125,11 @@ class ToxicityModel:
 
 
 def _informative(texts: list[str], toxic: np.ndarray) -> np.ndarray:
-    """Codes of the letter groups whose texts are toxic more or less often than
+    """Codes of the features whose texts are toxic more or less often than
     chance explains, the clearest MAX_FEATURES of them."""
     codes, labels = [], []
     for text, label in zip(texts, toxic, strict=True):
-        own = np.unique(letter_codes(text))
+        own = np.unique(text_codes(text))
         codes.append(own)
         labels.append(np.full(len(own), label, bool))
     values, where = np.unique(np.concatenate([*codes, np.empty(0, np.uint64)]), return_inverse=True)
