@@ -3,9 +3,10 @@
 Known forms are regular expressions. Random-looking strings are found by the
 Shannon entropy of a window that slides over each long run of token
 characters: as the window moves, the counts of the entering and the leaving
-character change the entropy, so it is never summed anew. Thresholds differ by
-character class, and harmless forms (plain numbers, UUIDs, alphabets) are
-allowed. Everything is a column expression; no row leaves the JVM.
+character change the entropy, so it is never summed anew. Known forms, UUIDs and
+placeholders are cut out of a run first, so they don't hide a secret beside them.
+What is left is judged as a whole, as base64 has separators of its own, and then
+piece by piece between separators. Thresholds differ by character class. Everything is a column expression; no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"(?<![0-9a-f])[0-9a-f]{24,}"
 WINDOW = 24
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW
-# Bits per character that a window must reach, by character class.
+PIECE = r"(?<![A-Za-z0-9])[A-Za-z0-9]{%d,}" % WINDOW
+AFTER_SEPARATOR = r"(?<=[+/_=-])"
+# Bits per character that a window must reach, by character class. Below them are
+# about 1 in 100 random strings of WINDOW characters.
 HEX_BITS = 3.0
+ONE_CASE_BITS = 3.5
 MIXED_BITS = 3.9
 HEX_ONLY = r"^([0-9a-f]+|[0-9A-F]+)$"
+ONE_CASE_ONLY = r"^([0-9a-z]+|[0-9A-Z]+)$"
 # Harmless: no digit or no letter, UUIDs, runs of the alphabet or of digits, placeholders.
-ALLOWED = (r"(?i)^[^0-9]*$|^[^a-z]*$"
-           r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-           r"|abcdefgh|12345678|example|placeholder|changeme")
+ALLOWED = r"(?i)^[^0-9]*$|^[^a-z]*$"
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])"
+PLACEHOLDER = r"(?i)abcdefgh|12345678|example|placeholder|changeme"
 KINDS = ("assign", "access", "hex", "entropy")
 SPAN = "array<struct<start:int,rank:int,end:int,body:string>>"
 
@@ -91,12 +97,40 @@ def window_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.when(F.length(string) >= width, (math.log(window) - least / window) / math.log(2))
 
 
+def _within(span: Column, pattern: str) -> Column:
+    """Matches in the body of a span, at their places in the text."""
+    return F.transform(_located(span["body"], pattern, "entropy"), lambda s: F.struct(
+        (span["start"] + s["start"]).alias("start"), s["rank"].alias("rank"),
+        (span["start"] + s["end"]).alias("end"), s["body"].alias("body")))
+
+
+def _blank_harmless(span: Column, known: Column) -> Column:
+    """The span with spaces in place of known forms, UUIDs and placeholders."""
+
+    def blank(body: Column, k: Column) -> Column:
+        begin, end = F.greatest(k["start"], span["start"]), F.least(k["end"], span["end"])
+        return F.overlay(body, F.repeat(F.lit(" "), end - begin), begin - span["start"] + 1)
+
+    touching = F.filter(known, lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
+    body = F.regexp_replace(F.aggregate(touching, span["body"], blank), UUID, " " * 36)
+    pieces = F.transform(F.split(body, AFTER_SEPARATOR, -1), lambda p: F.when(
+        p.rlike(PLACEHOLDER), F.repeat(F.lit(" "), F.length(p))).otherwise(p))
+    return F.struct(span["start"].alias("start"), F.array_join(pieces, "").alias("body"))
+
+
+def _random_looking(span: Column) -> Column:
+    body = span["body"]
+    bits = F.when(body.rlike(HEX_ONLY), HEX_BITS).when(body.rlike(ONE_CASE_ONLY), ONE_CASE_BITS) \
+        .otherwise(MIXED_BITS)
+    return F.when(body.rlike(ALLOWED), False).otherwise(window_entropy(body) >= bits)
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id and ``secrets``, an array of
     (start, rank, end, body) sorted by start, then kind; ``rank`` numbers KINDS.
 
-    Positions count code points, the end is exclusive. A random-looking string
-    that touches a known form is not listed again. NULL and empty texts give an
+    Positions count code points, the end is exclusive. Random-looking strings
+    never overlap a known form. NULL and empty texts give an
     empty array; other columns are ignored.
     """
     text = F.col("content")
@@ -113,16 +147,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = located.select("doc_id", F.concat("assigned", "access", "hex").alias("known"),
                            "candidates")
 
-    def random_looking(span: Column) -> Column:
-        body = span["body"]
-        bits = F.when(body.rlike(HEX_ONLY), HEX_BITS).otherwise(MIXED_BITS)
-        clear = ~F.exists("known", lambda k: (k["start"] < span["end"]) & (k["end"] > span["start"]))
-        return F.when(body.rlike(ALLOWED), False).when(clear, window_entropy(body) >= bits) \
-            .otherwise(False)
-
+    blanked = F.transform("candidates", lambda s: _blank_harmless(s, F.col("known")))
+    stretches = F.flatten(F.transform(blanked, lambda s: _within(s, CANDIDATE)))
+    found = F.flatten(F.transform(stretches, lambda s: F.when(_random_looking(s), F.array(s))
+                                  .otherwise(F.filter(_within(s, PIECE), _random_looking))))
     return known.select(
         "doc_id",
-        F.array_sort(F.concat("known", F.filter("candidates", random_looking))).alias("secrets"),
+        F.array_sort(F.concat("known", found)).alias("secrets"),
     )
 
 
