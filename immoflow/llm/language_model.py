@@ -2,17 +2,19 @@
 
 A gated recurrent unit reads a document word by word. Its output softmax is
 factored by class: first the class of the next word, then the word among those
-of its class. Frequent words share classes of equal size. All other words fall
+of its class. Frequent words, whose number grows with the vocabulary, share
+classes of equal size. All other words fall
 into classes by their last byte, and within those their share is counted over
 the whole corpus, so every word has a probability. Training uses truncated
-backpropagation through time on a bounded sample of documents; the counts cover
-all of them. In scoring, the state is carried from window to window to the end
+backpropagation through time on all documents to learn from: in each round every
+task goes through its own part, and the weights are averaged. In scoring, the state is carried from window to window to the end
 of each document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immoflow.llm.labelled_sample import labelled_sample
 from immoflow.llm.sequences import side_by_side
 from immoflow.llm.word_blocks import block_words, unpack, write_blocks
 from immoflow.session import run_folder
@@ -29,11 +30,11 @@ from immoflow.sources.scratch import materialize
 
 END = b"\n"  # white space, so never a word
 CLASS_WORDS = 32
-FREQUENT_WORDS = 1_024
+LEAST_FREQUENT_WORDS = 1_024
 ENDINGS = 61
 HIDDEN, EMBEDDED = 16, 12
-TRAINING_DOCS = 2_000
-LANES, STEPS, ROUNDS, RATE = 128, 16, 3, 0.01
+WEIGHTS_A_ROW = 1 << 14
+LANES, STEPS, ROUNDS, RATE = 512, 16, 3, 0.01
 WINDOW_WORDS = 1 << 16
 RESULT = ("doc_id long, marked boolean, n_tokens long, n_known long, base_score double, score double")
 
@@ -50,18 +51,23 @@ class Vocabulary:
     frequent: dict[bytes, int]
     endings: np.ndarray
 
+    @property
+    def class_words(self) -> int:
+        """Words a class: about as many as there are classes, once there are many."""
+        return max(CLASS_WORDS, math.isqrt(len(self.frequent)))
+
     @property
     def classes(self) -> int:
-        return -(-len(self.frequent) // CLASS_WORDS)
+        return -(-len(self.frequent) // self.class_words)
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """Frequent words keep their number; others get one per ending after those."""
-        first = self.classes * CLASS_WORDS
+        first = self.classes * self.class_words
         return np.array([self.frequent.get(w, first + w[-1] % ENDINGS) for w in words], np.int32)
 
     def share_of_ending(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log probability of each word among those of its ending; 0 if frequent."""
-        ending = numbers - self.classes * CLASS_WORDS
+        ending = numbers - self.classes * self.class_words
         total = self.endings[np.maximum(ending, 0)].sum(axis=1) + 1
         return np.where(ending >= 0, np.log((counts + 1) / total), 0.0)
 
@@ -73,10 +79,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class RecurrentModel:
     """Weights of the recurrent unit and of the factored softmax."""
 
-    def __init__(self, classes: int, seed: int = 3) -> None:
-        self.classes = classes
+    def __init__(self, classes: int, class_words: int = CLASS_WORDS, seed: int = 3) -> None:
+        self.classes, self.class_words = classes, class_words
         draw = np.random.default_rng(seed)
-        words, total = classes * CLASS_WORDS, classes + ENDINGS
+        words, total = classes * self.class_words, classes + ENDINGS
 
         def weights(*shape: int) -> np.ndarray:
             return (draw.standard_normal(shape) / np.sqrt(shape[0] + 1)).astype(np.float32)
@@ -105,8 +111,8 @@ class RecurrentModel:
 
         With ``slopes``, adds the gradient of the negative sum to it and returns
         the gradient by state."""
-        first = self.classes * CLASS_WORDS
-        group = np.where(words < first, words // CLASS_WORDS, words - first + self.classes)
+        first = self.classes * self.class_words
+        group = np.where(words < first, words // self.class_words, words - first + self.classes)
         rows = np.arange(len(words))
         logits = states @ self.p["class"] + self.p["class_bias"]
         chance = self._softmax(logits)
@@ -122,7 +128,7 @@ class RecurrentModel:
         for number, (begin, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
             if begin == end:
                 continue
-            own, part = order[begin:end], slice(number * CLASS_WORDS, (number + 1) * CLASS_WORDS)
+            own, part = order[begin:end], slice(number * self.class_words, (number + 1) * self.class_words)
             some, target = states[own], words[own] - part.start
             chance = self._softmax(some @ self.p["word"][:, part] + self.p["word_bias"][part])
             at = np.arange(len(own))
@@ -176,33 +182,36 @@ class RecurrentModel:
         np.add.at(slopes["embed"], before.ravel(), flat @ p["input"].T)
         return -float(chances.sum()), slopes, state
 
-    def train(self, docs: list[np.ndarray], rounds: int = ROUNDS) -> RecurrentModel:
-        """Fit to documents given as word numbers, by truncated backpropagation."""
-        start = len(self.p["embed"]) - 1
-        words = np.concatenate([*docs, np.empty(0, np.int32)])
-        lanes = min(LANES, max(1, len(words) // STEPS))
-        steps = len(words) // lanes // STEPS * STEPS
-        if not steps:
-            return self
-        first = np.zeros(len(words), bool)
-        first[np.cumsum([0, *map(len, docs[:-1])])] = True
-        before = np.where(first, start, np.r_[start, words[:-1]])
-        lane = [x[:lanes * steps].reshape(lanes, steps).T for x in (before, words, first)]
+    def train(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], round_no: int = 0, rounds: int = 1) -> int:
+        """Learn once from parts of the corpus by truncated backpropagation, and
+        return the number of words.
+
+        A part is (words, lengths): documents as word numbers, one after another."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        turns = rounds * (steps // STEPS)
-        for turn in range(turns):
-            at = turn * STEPS % steps
-            if at == 0:
-                state = np.zeros((lanes, HIDDEN), np.float32)
-            _, slopes, state = self.window_slopes(*(x[at:at + STEPS] for x in lane), state)
-            for name, slope in slopes.items():
-                slope /= lanes * STEPS
-                one, two = moments[name]
-                one += 0.1 * (slope - one)
-                two += 0.01 * (slope ** 2 - two)
-                size = RATE * (1 - turn / turns) * np.sqrt(1 - 0.99 ** (turn + 1)) / (1 - 0.9 ** (turn + 1))
-                self.p[name] -= np.float32(size) * one / (np.sqrt(two) + np.float32(1e-7))
-        return self
+        seen = turn = 0
+        for words, lengths in parts:
+            if not len(words):
+                continue
+            seen += len(words)
+            first = np.zeros(len(words), bool)
+            first[np.cumsum(lengths) - lengths] = True
+            before = np.where(first, len(self.p["embed"]) - 1, np.r_[0, words[:-1]])
+            lanes = min(LANES, -(-len(words) // STEPS))
+            steps = -(-len(words) // (lanes * STEPS)) * STEPS
+            # The last lanes are filled up with words from the beginning.
+            lane = [np.resize(x, lanes * steps).reshape(lanes, steps).T for x in (before, words, first)]
+            state = np.zeros((lanes, HIDDEN), np.float32)
+            for at in range(0, steps, STEPS):
+                _, slopes, state = self.window_slopes(*(x[at:at + STEPS] for x in lane), state)
+                turn += 1
+                size = RATE * (1 - (round_no + at / steps) / rounds) * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn)
+                for name, slope in slopes.items():
+                    slope /= lanes * STEPS
+                    one, two = moments[name]
+                    one += 0.1 * (slope - one)
+                    two += 0.01 * (slope ** 2 - two)
+                    self.p[name] -= np.float32(size) * one / (np.sqrt(two) + np.float32(1e-7))
+        return seen
 
     def score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log probability of each document; ``words`` holds them one after another."""
@@ -233,19 +242,40 @@ class RecurrentModel:
         return total
 
 
-def _train(sample: DataFrame, words: Vocabulary) -> RecurrentModel:
-    """Train on a bounded sample of texts, in one task."""
+def _marked_words(block: dict, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers and lengths of the documents of a block to learn from."""
+    lengths, marked = np.array(block["lengths"], np.int64), np.array(block["marked"], bool)
+    places = unpack(block["places"], int(lengths.sum()))[np.repeat(marked, lengths)]
+    return words.number(block["words"])[places], lengths[marked]
+
+
+def train_on_blocks(blocks: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple[RecurrentModel, int]:
+    """The model after ``rounds`` rounds over all marked documents, and how many
+    words it learned from in each."""
+    model, seen = RecurrentModel(words.classes, words.class_words), 0
+    for round_no in range(rounds):
+
+        def learn(batches: Iterator[pa.RecordBatch], model=model, round_no=round_no) -> Iterator[pa.RecordBatch]:
+            parts = (_marked_words(row, words) for batch in batches
+                     for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
+            size = model.train(parts, round_no, rounds)
+            for name, weights in model.p.items() if size else ():
+                flat = weights.ravel().astype(np.float64) * size
+                for at in range(0, len(flat), WEIGHTS_A_ROW):
+                    yield pa.RecordBatch.from_pydict({
+                        "name": [name], "at": [at], "size": [size], "weights": [flat[at:at + WEIGHTS_A_ROW]]})
 
-    def in_one_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        texts = [text for batch in batches for text in batch["text"]]
-        model = RecurrentModel(words.classes).train([words.number(words_of(t)) for t in texts])
-        yield pd.DataFrame({"name": list(model.p), "weights": [v.ravel() for v in model.p.values()]})
+        def add(rows: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"name": rows["name"][:1], "at": rows["at"][:1], "size": [rows["size"].sum()],
+                                 "weights": [np.sum(rows["weights"].tolist(), axis=0)]})
 
-    model = RecurrentModel(words.classes)
-    fitted = sample.select("text").repartition(1).mapInPandas(in_one_task, "name string, weights array<float>")
-    for row in fitted.collect():
-        model.p[row.name] = np.array(row.weights, np.float32).reshape(model.p[row.name].shape)
-    return model
+        kind = "name string, at long, size long, weights array<double>"
+        learned = blocks.select("marked", "lengths", "places", "words").mapInArrow(learn, kind)
+        model = RecurrentModel(words.classes, words.class_words)
+        for row in learned.groupBy("name", "at").applyInPandas(add, kind).collect():
+            model.p[row.name].reshape(-1)[row.at:row.at + len(row.weights)] = np.array(row.weights) / row["size"]
+            seen = row["size"]
+    return model, seen
 
 
 def _score_block(model: RecurrentModel, words: Vocabulary, tokens: int, distinct: int):
@@ -274,13 +304,12 @@ def _score_block(model: RecurrentModel, words: Vocabulary, tokens: int, distinct
     return score
 
 
-def score_documents(docs: DataFrame, learn_from: str, id_col: str = "doc_id", text_col: str = "text",
-                    training_docs: int = TRAINING_DOCS) -> DataFrame:
+def score_documents(docs: DataFrame, learn_from: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, learned_from, n_tokens, n_known,
     train_tokens, base_score, score.
 
-    ``learn_from`` names a boolean column: counts cover all rows where it is
-    true, and the recurrent unit is trained on at most ``training_docs`` of them.
+    ``learn_from`` names a boolean column: the counts and the recurrent unit
+    learn from all rows where it is true.
     ``score`` is the log10 probability of the whole text under the model,
     ``base_score`` that under smoothed word counts alone; ``n_known`` tokens
     occur in the counted rows. NULL counts as an empty text, which still has its
@@ -298,7 +327,8 @@ def score_documents(docs: DataFrame, learn_from: str, id_col: str = "doc_id", te
     ), f"{folder}/counts")
     known = counts.where("word is not null and total > 0")
     tokens, distinct = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("total")).first()
-    top = known.orderBy(F.col("total").desc(), "word").limit(FREQUENT_WORDS)
+    top = known.orderBy(F.col("total").desc(), "word").limit(
+        max(LEAST_FREQUENT_WORDS, CLASS_WORDS * math.isqrt(distinct)))
     frequent = {bytes(r.word): i for i, r in enumerate(top.select("word").collect())}
     # Frequent words are not among those of their ending.
     ending = F.conv(F.hex(F.expr("substring(word, -1, 1)")), 16, 10).cast("int") % ENDINGS
@@ -307,9 +337,7 @@ def score_documents(docs: DataFrame, learn_from: str, id_col: str = "doc_id", te
     for number, *seen in rare.groupBy(ending).agg(F.sum("total"), F.count("total")).collect():
         endings[number] = seen
     words = Vocabulary(frequent, endings)
-    sample = labelled_sample(rows.where("marked"), rows.where("marked").select("doc_id", F.lit(0).alias("label")),
-                             training_docs)
-    model = _train(sample, words)
+    model, _ = train_on_blocks(blocks, words)
     scored = blocks.select("block", "doc_ids", "marked", "lengths", "places", "words").groupBy("block").cogroup(
         counts.select("block", "place", "total").groupBy("block")
     ).applyInArrow(_score_block(model, words, tokens, distinct), RESULT)
