@@ -551,7 +551,9 @@ def ids_after_purge(spark, data_dir):
     store = _store(spark, "ids_after_purge")
     store.stage_load(_raw(spark, data_dir), "1")
     store.purge_staging()
-    cards, late = _t(spark, data_dir, "listing_cards"), F.col("arrived_at") >= F.lit(NEXT_LOAD_FROM)
+    cards = _t(spark, data_dir, "listing_cards")
+    # Cards without an arrival time belong to the later load.
+    late = F.coalesce(F.col("arrived_at") >= F.lit(NEXT_LOAD_FROM), F.lit(True))
     stored = id_offset(_clean(spark, data_dir))
     loads = []
     for load_no, rows in ((2, cards.where(~late)), (3, cards.where(late))):

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from immoflow import schemas
@@ -39,3 +42,13 @@ def test_rebuilt_history_is_written_with_the_clean_columns(spark, odd):
     assert rebuilt.columns == [f.name for f in schemas.CLEAN_LISTINGS.fields]
     links = rebuilt.where("link IS NOT NULL")
     assert links.count() == links.select("link").distinct().count() > 0
+
+
+def test_cards_without_arrival_time_get_ids_in_the_later_load(spark, sf0001, tmp_path):
+    for table in ("raw_listings", "stored_listings"):
+        shutil.copy(f"{sf0001}/{table}.parquet", tmp_path)
+    cards = pq.read_table(f"{sf0001}/listing_cards.parquet").slice(0, 3)
+    at = cards.schema.get_field_index("arrived_at")
+    unknown = pa.nulls(3, cards.schema.field(at).type)
+    pq.write_table(cards.set_column(at, cards.schema.field(at), unknown), tmp_path / "listing_cards.parquet")
+    assert [r.load_no for r in jobs.ids_after_purge(spark, str(tmp_path)).collect()] == [3, 3, 3]
