@@ -25,6 +25,8 @@ from immoflow.sources.tables import table_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: those without any letter."""
     model = language_id.learn(docs)
+    if not model.languages:  # no document has a known language to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), model)["lang"] != language_id.UNKNOWN)
 
 
