@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immoflow.llm import byte_encoding, language_id, personal_data, secrets, toxicity
+from immoflow.llm.conversation_trie import id_list_digests, prefix_trie, turn_lists
 from immoflow.llm.exact_duplicates import exact_duplicates
 from immoflow.llm.language_model import score_documents
 from immoflow.llm.mixing import mix_sources
@@ -144,3 +145,34 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(docs, "learn").select(
         "doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score")
+
+
+FAMILY = 5
+MOST_SHARED_TURNS = 8
+
+
+def branching_conversations(conversations: DataFrame) -> DataFrame:
+    """(conv_id, turns): conversations as branches of the first of each five.
+
+    Each takes up to eight first turns of that one, as many as a checksum of its
+    id says, and goes on with its own turns after as many."""
+    lists = turn_lists(conversations)
+    own = lists.select(
+        "conv_id", (F.col("conv_id") - F.col("conv_id") % FAMILY).alias("first_id"), "turns",
+        (F.crc32(F.col("conv_id").cast("string").cast("binary")) % (MOST_SHARED_TURNS + 1)).cast("int").alias("shared"))
+    first = lists.select(F.col("conv_id").alias("first_id"), F.slice("turns", 1, MOST_SHARED_TURNS).alias("lead"))
+    lead = F.when(F.col("lead").isNotNull(), F.slice("lead", 1, F.col("shared"))).otherwise(F.slice("turns", 1, 0))
+    rest = F.slice("turns", F.col("shared") + 1, F.size("turns"))
+    return own.join(first, "first_id", "left").select("conv_id", F.concat(lead, rest).alias("turns"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What branching conversations save by sharing their first turns, for every
+    distinct beginning."""
+    conversations = spark.read.parquet(table_path(data_dir, "conversations"))
+    trie = prefix_trie(branching_conversations(conversations))
+    ended = trie.nodes.where("path is not null").join(id_list_digests(trie.ends), "path", "left")
+    columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+               F.col("saved").alias("saved_tokens")]
+    return ended.select(*columns, F.col("sha256").alias("ends_sha256")).unionByName(
+        trie.nodes.where("path is null").select(*columns, F.sha2(F.lit(""), 256).alias("ends_sha256")))
