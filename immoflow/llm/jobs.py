@@ -15,9 +15,11 @@ from immoflow.llm import byte_encoding, language_id, personal_data, secrets, tox
 from immoflow.llm.conversation_trie import id_list_digests, prefix_trie, turn_lists
 from immoflow.llm.exact_duplicates import exact_duplicates
 from immoflow.llm.language_model import score_documents
+from immoflow.llm.license_scan import find_licenses
 from immoflow.llm.mixing import mix_sources
 from immoflow.llm.near_duplicates import near_duplicates
 from immoflow.llm.vector_search import top_k
+from immoflow.llm.whitening import whiten
 from immoflow.sources.tables import table_path
 
 
@@ -176,3 +178,34 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
                F.col("saved").alias("saved_tokens")]
     return ended.select(*columns, F.col("sha256").alias("ends_sha256")).unionByName(
         trie.nodes.where("path is null").select(*columns, F.sha2(F.lit(""), 256).alias("ends_sha256")))
+
+
+COMPONENTS = 32
+VECTOR_STEPS, VECTOR_OFFSET = 64, 1_000_000
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whitened components of every vector, one a row. Components are taken
+    in steps of 1/64, far from zero, which only a centred covariance gets right."""
+    entry = F.col("embedding")
+    finite = F.forall(entry, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
+    steps = F.transform(entry, lambda x: F.floor(F.lit(VECTOR_STEPS) * x.cast("double")) + VECTOR_OFFSET)
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).where(finite).select("vec_id", steps.alias("vec"))
+    return whiten(vectors, COMPONENTS).select(
+        "vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened")
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+             F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def license_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document declares, and where common phrases do so."""
+    found = find_licenses(_documents(spark, data_dir), LICENSE_PHRASES)
+    starts = F.transform("places", lambda p: p["start"])
+    base = F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"])))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(base, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
