@@ -71,8 +71,10 @@ def listing_anchors(clean_html: Column, href_part: str = ".htm") -> Column:
 ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 
-# Every named entity that HTML defines, as a JSON object.
-NAMED_ENTITIES = json.dumps({name[:-1]: text for name, text in html5.items() if name.endswith(";")})
+# Every named entity that HTML defines, as a JSON object. Maps are searched from
+# their beginning, so the characters that Western European text needs come first.
+NAMED_ENTITIES = json.dumps({name[:-1]: text for name, text in sorted(html5.items(), key=lambda entity: entity[1])
+                             if name.endswith(";")})
 
 
 def _entity_map() -> Column:
@@ -98,11 +100,11 @@ def decode_entities(text: Column) -> Column:
     Entities are found once, in the original text, and each distinct one is
     replaced; ``&amp;`` is replaced last, so an escaped entity such as
     ``&amp;eacute;`` stays literal text. Pass a column reference: ``text`` is
-    used twice.
+    used several times.
     """
     found = F.array_remove(F.array_distinct(F.regexp_extract_all(text, F.lit(ENTITY), 0)), "&amp;")
     decoded = F.aggregate(found, text, lambda acc, e: F.replace(acc, e, _decoded(e)))
-    return F.replace(decoded, F.lit("&amp;"), F.lit("&"))
+    return F.when(text.contains("&"), F.replace(decoded, F.lit("&amp;"), F.lit("&"))).otherwise(text)
 
 
 def raw_href(anchor: Column) -> Column:
@@ -163,22 +165,22 @@ def visible_text(bare: Column) -> Column:
     return F.array_join(lines(decode_entities(bare)), "\n")
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def markup_text(fragment: Column) -> Column:
     """Visible text of an HTML fragment: block tags become line breaks, other
     tags and attribute values disappear, entities are decoded, each line is
     stripped and blank lines are dropped."""
-    return visible_text(bare_markup(fragment))
-
-
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+    return _once(bare_markup(fragment), visible_text)
 
 
 def _described(piece: Column, at: Column) -> Column:
     """What a piece of markup does: opens or closes an element, or holds text."""
     is_tag = piece.startswith("<")
-    text = F.when(piece.contains("&"), decode_entities(piece)).otherwise(piece)
+    text = decode_entities(piece)
     name = F.lower(F.regexp_extract(piece, TAG_NAME, 1))
     return F.struct(
         at.alias("at"), name.alias("name"),

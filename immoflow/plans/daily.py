@@ -21,9 +21,11 @@ from immoflow.operators import cards as card_ops
 from immoflow.operators import cleaning, reports, warehouse
 from immoflow.operators.ids import assign_ids, id_offset
 from immoflow.operators.typed import type_listings
+from immoflow.session import run_folder
 from immoflow.sources import csv_io
+from immoflow.sources.scratch import materialize
 from immoflow.sources.store import (CLEAN, DIM_CATEGORY, DIM_DATE, DIM_LOCATION, FACT,
-                                    FEATURES, STAGING, ListingStore)
+                                    FEATURES, LOADED_IDS, STAGING, ListingStore)
 
 
 @dataclass
@@ -105,30 +107,56 @@ def clean_staged(store: ListingStore, as_of: dt.date, run_ts: dt.datetime,
         typed.unpersist()
 
 
-def record_key_violations(store: ListingStore, load_id: str) -> int:
+def loaded_up_to(store: ListingStore) -> int | None:
+    """The clean id up to which earlier runs checked keys and extended the
+    dimensions; None if no run did. Rows staged now are always beyond it."""
+    loaded = store.noted_ids(LOADED_IDS).agg(F.max("id")).first()[0]
+    lowest = store.read(STAGING).agg(F.min("id")).first()[0]
+    return loaded if loaded is None or lowest is None else min(loaded, lowest - 1)
+
+
+def rows_to_check(clean: DataFrame, after: int | None) -> DataFrame:
+    """The clean rows whose keys new ones can violate: those with an id above
+    ``after``, and older ones that share a link with them."""
+    if after is None:
+        return clean
+    new, old = clean.where(F.col("id") > after), clean.where(F.col("id") <= after)
+    return new.unionByName(old.join(new.select("link").distinct(), "link", "left_semi").select(clean.columns))
+
+
+def record_key_violations(store: ListingStore, load_id: str, after: int | None = None) -> int:
     """Check the clean table's keys before the warehouse is written and keep
     the violations (NULL or repeated ids, repeated links, NULL cities) with
     the run; returns how many were found. A NULL city is then skipped by the
-    location dimension while its fact stays."""
-    violations = reports.check_keys(store.read(CLEAN)).withColumn("load_id", F.lit(load_id))
+    location dimension while its fact stays. With ``after``, only violations in
+    which rows above that id take part are looked for."""
+    violations = reports.check_keys(rows_to_check(store.read(CLEAN), after)).withColumn(
+        "load_id", F.lit(load_id))
     obs = Observation(f"keys_{load_id}")
     store.write_extra("checks.key_violations",
                       violations.observe(obs, F.count(F.lit(1)).alias("rows")), part=f"run={load_id}")
     return int(obs.get["rows"])
 
 
-def load_warehouse(store: ListingStore, clean: DataFrame | None = None) -> dict:
-    """Extend the dimensions insert-only, then replace fact and features, all
-    from the whole clean table (the store's own, or one kept elsewhere). A NULL
-    city is never a location key."""
+def load_warehouse(store: ListingStore, clean: DataFrame | None = None,
+                   after: int | None = None) -> dict:
+    """Extend the dimensions insert-only, then replace fact and features from the
+    whole clean table (the store's own, or one kept elsewhere). A NULL city is
+    never a location key.
+
+    The dimensions are extended from clean rows with an id above ``after``, or
+    from all of them. Those rows are read once, for their distinct keys."""
     clean = store.read(CLEAN) if clean is None else clean
+    new = clean if after is None else clean.where(F.col("id") > after)
+    keys = materialize(new.select("city", "district", "announcement_date", "category").distinct(),
+                       run_folder(store.spark, "dimension_keys"))
     added = {
         DIM_LOCATION: store.append(
-            DIM_LOCATION, warehouse.new_locations(clean, store.read(DIM_LOCATION))
+            DIM_LOCATION, warehouse.new_locations(keys, store.read(DIM_LOCATION))
         ),
-        DIM_DATE: store.append(DIM_DATE, warehouse.new_dates(clean, store.read(DIM_DATE))),
+        DIM_DATE: store.append(DIM_DATE, warehouse.new_dates(keys, store.read(DIM_DATE))),
         DIM_CATEGORY: store.append(
-            DIM_CATEGORY, warehouse.new_categories(clean, store.read(DIM_CATEGORY))
+            DIM_CATEGORY, warehouse.new_categories(keys, store.read(DIM_CATEGORY))
         ),
     }
     added[FACT] = store.replace(FACT, warehouse.fact_listings(clean))
@@ -153,9 +181,11 @@ def run_batch(store: ListingStore, batch: DataFrame, as_of: dt.date, run_ts: dt.
     if on_staged is not None:
         on_staged(store)
     report.clean_rows_added = clean_staged(store, as_of, run_ts, load_id=report.load_id)
+    after = loaded_up_to(store)
     if check_keys:
-        report.key_violations = record_key_violations(store, report.load_id)
-    loaded = load_warehouse(store)
+        report.key_violations = record_key_violations(store, report.load_id, after)
+    loaded = load_warehouse(store, after=after)
+    store.note_id(LOADED_IDS, store.read(CLEAN).agg(F.max("id")).first()[0])
     report.fact_rows = loaded.pop(FACT)
     report.feature_rows = loaded.pop(FEATURES)
     report.dimension_rows_added = loaded

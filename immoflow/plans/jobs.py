@@ -34,7 +34,7 @@ from immoflow.session import run_folder
 from immoflow.sources import csv_io
 from immoflow.sources.store import (CLEAN, DIM_CATEGORY, DIM_DATE, DIM_LOCATION, FACT,
                                     FEATURES, STAGING, ListingStore)
-from immoflow.sources.tables import read_table
+from immoflow.sources.tables import read_table, table_path
 
 # The run date and run time the stored tables were collected for.
 AS_OF = dt.date(2026, 3, 31)
@@ -49,20 +49,16 @@ def _typed(spark, data_dir, keep_raw=()) -> DataFrame:
     return typed_batch(_t(spark, data_dir, "raw_listings"), AS_OF, keep_raw)
 
 
-def _store(spark: SparkSession, purpose: str) -> ListingStore:
-    store = ListingStore(spark, run_folder(spark, purpose))
+def _store(spark: SparkSession, purpose: str, earlier: dict[str, str] | None = None) -> ListingStore:
+    store = ListingStore(spark, run_folder(spark, purpose), earlier or {})
     store.init_layers()
     return store
 
 
-def _seeded_store(spark, data_dir, purpose, locations: bool = False) -> ListingStore:
-    """A new store whose clean table (and optionally location dimension)
-    holds the folder's stored rows."""
-    store = _store(spark, purpose)
-    store.append(CLEAN, _t(spark, data_dir, "stored_listings"))
-    if locations:
-        store.append(DIM_LOCATION, _t(spark, data_dir, "known_locations"))
-    return store
+def stored_tables(data_dir: str) -> dict[str, str]:
+    """Where earlier runs left the clean table and the location dimension."""
+    return {CLEAN: table_path(data_dir, "stored_listings"),
+            DIM_LOCATION: table_path(data_dir, "known_locations")}
 
 
 # -- cards ---------------------------------------------------------------------
@@ -432,17 +428,10 @@ def feature_table(spark, data_dir):
     return store.read(FEATURES)
 
 
-def _with_locations(spark, data_dir, purpose) -> ListingStore:
-    """A new store whose location dimension holds the folder's known places."""
-    store = _store(spark, purpose)
-    store.append(DIM_LOCATION, _t(spark, data_dir, "known_locations"))
-    return store
-
-
 def load_star_schema(spark, data_dir):
     """Dimensions extended insert-only, then the fact table replaced."""
-    store = _with_locations(spark, data_dir, "star_schema")
-    daily.load_warehouse(store, _clean(spark, data_dir))
+    store = _store(spark, "star_schema", stored_tables(data_dir))
+    daily.load_warehouse(store)
     return store.read(FACT)
 
 
@@ -482,9 +471,9 @@ def check_keys(spark, data_dir):
 def validation_suite(spark, data_dir):
     """Build fact, features and the extended location dimension, run the
     layer checks, and keep their results in the store."""
-    store, clean = _with_locations(spark, data_dir, "validation"), _clean(spark, data_dir)
-    daily.load_warehouse(store, clean)
-    results = run_checks(clean, store.read(FACT), store.read(FEATURES),
+    store = _store(spark, "validation", stored_tables(data_dir))
+    daily.load_warehouse(store)
+    results = run_checks(store.read(CLEAN), store.read(FACT), store.read(FEATURES),
                          store.read(DIM_LOCATION), RUN_TS)
     store.write_extra("checks.validation_results", results)
     return store.read_extra("checks.validation_results").select(
@@ -522,7 +511,7 @@ def init_layers(spark, data_dir):
     """Create the layers on a store whose clean table already holds the stored
     rows, create them again, and list every table with its row count: the
     second pass creates nothing and loses nothing."""
-    store = _seeded_store(spark, data_dir, "init_layers")
+    store = _store(spark, "init_layers", stored_tables(data_dir))
     again = store.init_layers()
     rows = [(t, len(store.schema(t).fields), t in again) for t in store.tables()]
     listing = spark.createDataFrame(rows, "table_name string, columns int, created_again boolean")
@@ -585,7 +574,7 @@ def export_clean_csv(spark, data_dir):
 def daily_listing_run(spark, data_dir):
     """The whole run over this folder's cards against its stored rows; returns
     the clean table after the run."""
-    store = _seeded_store(spark, data_dir, "daily_run", locations=True)
+    store = _store(spark, "daily_run", stored_tables(data_dir))
     daily.run_cards(store, _t(spark, data_dir, "listing_cards"), AS_OF, RUN_TS,
                     f"{store.root}/backup", f"{store.root}/export")
     return store.read(CLEAN)

@@ -36,7 +36,10 @@ def pages_to_staging(pages: DataFrame, catalog: DataFrame, offset: int, run_ts:
     # never runs the card parsing; dropped cards leave gaps.
     anchors = assign_ids(page_ops.explode_anchors(kept, "category", "page_no"),
                          ["page_id", "card_pos"], offset)
-    cards = page_ops.parse_anchors(anchors, "category", "page_no", "id")
+    # Spark pushes a filter on computed columns below them and repeats their
+    # whole expressions in it. It can't do so with the output of a generator.
+    cards = page_ops.parse_anchors(anchors, "category", "page_no", "id").select(
+        "id", "category", F.inline(F.array(F.struct("href", "card_text", "date_hint"))))
     readable = card_ops.filter_listing_links(card_ops.skip_bad_cards(cards))
     parsed = card_ops.parse_cards(readable, "id")
     return parsed.select(

@@ -5,12 +5,13 @@ Tables are plain Parquet folders with fixed schemas, so any session on the
 cluster can read them by path. Writes follow the rules of each layer:
 staging is appended per load and purged after a successful run; the clean
 table and the dimensions are insert-only; the fact and feature tables are
-replaced in full.
+replaced in full. Rows that earlier loads left in another folder are read where
+they are, and never copied.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ FEATURES = "ml_schema.obt_annonces"
 
 # The highest staging id at each purge, so that ids keep rising after it.
 HIGHEST_IDS = "checks.highest_ids"
+# The highest clean id at each load of the warehouse: its dimensions cover that far.
+LOADED_IDS = "checks.loaded_ids"
 
 QUARANTINE_SCHEMA = T.StructType(
     list(schemas.RAW_LISTINGS.fields) + [T.StructField("reason", T.StringType(), True)]
@@ -59,10 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class ListingStore:
-    """Tables of one deployment, under ``root``."""
+    """Tables of one deployment, under ``root``.
+
+    ``earlier`` names, for some insert-only tables, a Parquet folder with rows of
+    earlier loads. They belong to the table, but nothing is written there."""
 
     spark: SparkSession
     root: str
+    earlier: dict[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         layer, name = table.split(".")
@@ -76,7 +83,7 @@ class ListingStore:
             return schemas.VALIDATION_RESULTS
         if table == "checks.key_violations":
             return schemas.KEY_VIOLATIONS
-        if table == HIGHEST_IDS:
+        if table in (HIGHEST_IDS, LOADED_IDS):
             return T.StructType([T.StructField("id", T.LongType())])
         if table == "checks.load_rejects":
             return schemas.LOAD_REJECTS
@@ -103,6 +110,14 @@ class ListingStore:
 
     # -- reads ----------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
+        """All rows of a table."""
+        if table not in self.earlier:
+            return self.read_added(table)
+        before = self._conform(self.spark.read.parquet(self.earlier[table]), table)
+        return before.unionByName(self.read_added(table))
+
+    def read_added(self, table: str) -> DataFrame:
+        """The rows that were written to this store."""
         reader = self.spark.read.schema(self.schema(table))
         if table == STAGING:
             # Staging holds one sub-folder per load.
@@ -150,18 +165,6 @@ class ListingStore:
         ).parquet(f"{self.path(STAGING)}/load={load_id}")
         return int(obs.get["rows"])
 
-    def scan_layer(self, table: str) -> DataFrame:
-        """Full scan of a layer table (same as :meth:`read`)."""
-        return self.read(table)
-
-    def append_staging(self, df: DataFrame, load_id: str) -> int:
-        """Append parsed rows to staging as one load, duplicates included."""
-        return self.stage_load(df, load_id)
-
-    def replace_table(self, table: str, df: DataFrame) -> int:
-        """Empty a table and reload it (same as :meth:`replace`)."""
-        return self.replace(table, df)
-
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one staged load."""
         return self.spark.read.schema(self.schema(STAGING)).parquet(
@@ -172,15 +175,22 @@ class ListingStore:
         """Remove every staged row and keep the empty table; returns rows removed.
         The highest id given so far is kept, so later ids continue after it."""
         removed, highest = self.read(STAGING).agg(F.count(F.lit(1)), F.max("id")).first()
-        if highest is not None:
-            self.write_extra(HIGHEST_IDS, self.spark.range(1).select(F.lit(highest).alias("id")))
+        self.note_id(HIGHEST_IDS, highest)
         self._write_empty(STAGING)
         return removed
 
     def purged_ids(self) -> DataFrame:
         """The highest staging id at each purge so far."""
-        if path_exists(self.spark, self.path(HIGHEST_IDS)):
-            return self.read_extra(HIGHEST_IDS)
+        return self.noted_ids(HIGHEST_IDS)
+
+    def note_id(self, table: str, value: int | None) -> None:
+        """Add an id to one of the tables of ids reached so far."""
+        if value is not None:
+            self.write_extra(table, self.spark.range(1).select(F.lit(value).alias("id")))
+
+    def noted_ids(self, table: str) -> DataFrame:
+        if path_exists(self.spark, self.path(table)):
+            return self.read_extra(table)
         return self.spark.range(0)
 
     def write_extra(self, table: str, df: DataFrame, mode: str = "append",
