@@ -6,9 +6,11 @@ of its class. Frequent words, whose number grows with the vocabulary, share
 classes of equal size. All other words fall
 into classes by their last byte, and within those their share is counted over
 the whole corpus, so every word has a probability. Training uses truncated
-backpropagation through time on all documents to learn from: in each round every
-task goes through its own part, and the weights are averaged. In scoring, the state is carried from window to window to the end
-of each document.
+backpropagation through time on all documents to learn from, and each step changes
+only the words and classes that it touched. In each round every task goes through
+another part of its documents, and the weights are averaged. Before the first round
+words have the chances that their counts give. In scoring, the state is carried from
+window to window to the end of each document.
 """
 
 from __future__ import annotations
@@ -31,11 +33,14 @@ from immoflow.sources.scratch import materialize
 END = b"\n"  # white space, so never a word
 CLASS_WORDS = 32
 LEAST_FREQUENT_WORDS = 1_024
-ENDINGS = 61
+FREQUENT_WORDS_A_ROOT = 8  # frequent words by the square root of the distinct ones
+ENDINGS = 31
 HIDDEN, EMBEDDED = 16, 12
+# States lie within 1, so no exponential of a logit leaves the range of a float.
+MOST_WEIGHT, MOST_BIAS = 4.0, 20.0
 WEIGHTS_A_ROW = 1 << 14
-LANES, STEPS, ROUNDS, RATE = 512, 16, 3, 0.01
-WINDOW_WORDS = 1 << 16
+LANES, STEPS, TURNS, ROUNDS, RATE = 512, 16, 128, 3, 0.01
+WINDOW_WORDS = 1 << 14
 RESULT = ("doc_id long, marked boolean, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -46,9 +51,11 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass
 class Vocabulary:
-    """Frequent words by number, and (words, distinct words) seen for each ending."""
+    """Frequent words by number and how often each was seen; (words, distinct
+    words) seen for each ending."""
 
     frequent: dict[bytes, int]
+    seen: np.ndarray
     endings: np.ndarray
 
     @property
@@ -77,24 +84,35 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class RecurrentModel:
-    """Weights of the recurrent unit and of the factored softmax."""
+    """Weights of the recurrent unit and of the factored softmax.
 
-    def __init__(self, classes: int, class_words: int = CLASS_WORDS, seed: int = 3) -> None:
-        self.classes, self.class_words = classes, class_words
+    The last row of the softmax weights is added to every logit."""
+
+    def __init__(self, vocabulary: Vocabulary, seed: int = 3) -> None:
+        self.classes, self.class_words = vocabulary.classes, vocabulary.class_words
         draw = np.random.default_rng(seed)
-        words, total = classes * self.class_words, classes + ENDINGS
+        words, total = self.classes * self.class_words, self.classes + ENDINGS
 
         def weights(*shape: int) -> np.ndarray:
-            return (draw.standard_normal(shape) / np.sqrt(shape[0] + 1)).astype(np.float32)
+            return (draw.standard_normal(shape) / np.sqrt(shape[-2] + 1)).astype(np.float32)
+
+        def by_count(counts: np.ndarray) -> np.ndarray:
+            share = np.log(np.maximum(counts, 1e-9) / np.maximum(counts.max(axis=-1, keepdims=True), 1))
+            return np.maximum(share, -MOST_BIAS)
 
+        seen = np.zeros(words)
+        seen[:len(vocabulary.seen)] = vocabulary.seen
+        seen = seen.reshape(self.classes, self.class_words)
         self.p = {
             # The last row stands for the start of a document.
             "embed": weights(words + ENDINGS + 1, EMBEDDED) * np.float32(np.sqrt(words + ENDINGS)) * 0.3,
             "input": weights(EMBEDDED, 3 * HIDDEN), "state": weights(HIDDEN, 3 * HIDDEN),
             "bias": np.zeros(3 * HIDDEN, np.float32),
-            "class": weights(HIDDEN, total), "class_bias": np.zeros(total, np.float32),
-            "word": weights(HIDDEN, max(1, words)).reshape(HIDDEN, -1), "word_bias": np.zeros(max(1, words), np.float32),
+            "class": weights(HIDDEN + 1, total) * np.float32(0.1),
+            "word": weights(self.classes, HIDDEN + 1, self.class_words) * np.float32(0.1),
         }
+        self.p["class"][-1] = by_count(np.r_[seen.sum(axis=1), vocabulary.endings[:, 0]])
+        self.p["word"][:, -1] = by_count(seen) if self.classes else 0
 
     def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what backpropagation needs. ``given`` is the
@@ -106,80 +124,94 @@ class RecurrentModel:
         return new + keep * (state - new), keep, reset, new, own[:, 2 * HIDDEN:]
 
     def log_chance(self, states: np.ndarray, words: np.ndarray,
-                   slopes: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+                   slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Log probability of each next word (of its class, if not frequent).
 
-        With ``slopes``, adds the gradient of the negative sum to it and returns
+        With ``slopes``, puts the gradient of the negative sum there and returns
         the gradient by state."""
         first = self.classes * self.class_words
         group = np.where(words < first, words // self.class_words, words - first + self.classes)
-        rows = np.arange(len(words))
-        logits = states @ self.p["class"] + self.p["class_bias"]
-        chance = self._softmax(logits)
-        result = np.log(chance[rows, group])
-        back = None
-        if slopes is not None:
-            chance[rows, group] -= 1
-            slopes["class"] += states.T @ chance
-            slopes["class_bias"] += chance.sum(axis=0)
-            back = chance @ self.p["class"].T
+        # Words of one class lie next to each other.
         order = np.argsort(group, kind="stable")
-        bounds = np.searchsorted(group[order], np.arange(self.classes + 1))
-        for number, (begin, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
-            if begin == end:
-                continue
-            own, part = order[begin:end], slice(number * self.class_words, (number + 1) * self.class_words)
-            some, target = states[own], words[own] - part.start
-            chance = self._softmax(some @ self.p["word"][:, part] + self.p["word_bias"][part])
-            at = np.arange(len(own))
-            result[own] += np.log(chance[at, target])
+        group, words = group[order], words[order]
+        given = np.ones((len(words), HIDDEN + 1), states.dtype)
+        given[:, :-1] = states[order]
+
+        def choose(given: np.ndarray, weights: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+            logits = given @ weights
+            rows = np.arange(len(target))
+            result = logits[rows, target]
+            np.exp(logits, out=logits)
+            total = logits @ np.ones(logits.shape[1], logits.dtype)
+            result -= np.log(total)
+            if slopes is None:
+                return result, None, None
+            logits *= (1 / total)[:, None]
+            logits[rows, target] -= 1
+            return result, given.T @ logits, logits @ weights[:-1].T
+
+        result, slope, back = choose(given, self.p["class"], group)
+        bounds = np.searchsorted(group, np.arange(self.classes + 1))
+        touched = np.flatnonzero(np.diff(bounds))
+        by_class = []
+        for number in touched.tolist():
+            part = slice(bounds[number], bounds[number + 1])
+            chance, own, below = choose(given[part], self.p["word"][number], words[part] - number * self.class_words)
+            result[part] += chance
             if slopes is not None:
-                chance[at, target] -= 1
-                slopes["word"][:, part] += some.T @ chance
-                slopes["word_bias"][part] += chance.sum(axis=0)
-                back[own] += chance @ self.p["word"][:, part].T
-        return result, back
-
-    @staticmethod
-    def _softmax(logits: np.ndarray) -> np.ndarray:
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(axis=1, keepdims=True)
-        return np.maximum(logits, 1e-30, out=logits)
+                by_class.append(own)
+                back[part] += below
+        in_order = np.empty_like(result)
+        in_order[order] = result
+        if slopes is None:
+            return in_order, None
+        slopes["class"] = (slice(None), slope)
+        if by_class:
+            slopes["word"] = (touched, np.stack(by_class))
+        back[order] = back.copy()
+        return in_order, back
 
     def window_slopes(self, before: np.ndarray, words: np.ndarray, first: np.ndarray,
-                      state: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
+                      state: np.ndarray) -> tuple[float, dict[str, tuple], np.ndarray]:
         """Loss, gradient and last state for a window of (steps, lanes) words.
 
+        The gradient of each array is (rows, slopes): others are zero.
+
         ``before`` has the word before each one; ``first`` marks the words that
         begin a document, where the state starts anew."""
-        p, slopes = self.p, {k: np.zeros_like(v) for k, v in self.p.items()}
+        p, slopes = self.p, {}
         embedded = p["embed"][before]
         given = embedded @ p["input"] + p["bias"]
-        kept, states = [], []
+        states, old, keep, reset, new, own = kept = np.empty((6, *before.shape, HIDDEN), given.dtype)
         for t in range(len(words)):
-            state = np.where(first[t][:, None], np.float32(0), state)
-            kept.append((state, *self.step(given[t], state)))
-            state = kept[-1][1]
-            states.append(state)
-        chances, back = self.log_chance(np.concatenate(states), words.ravel(), slopes)
-        back = back.reshape(len(words), -1, HIDDEN)
-        carried, into = np.zeros_like(state), np.empty_like(given)
+            old[t] = np.where(first[t][:, None], np.float32(0), state)
+            state, *kept[2:, t] = self.step(given[t], old[t])
+            states[t] = state
+        chances, back = self.log_chance(states.reshape(-1, HIDDEN), words.ravel(), slopes)
+        back = back.reshape(states.shape)
+        # How the new state follows the inputs of the tanh and of both gates.
+        by_new = (1 - keep) * (1 - new * new)
+        by_keep = (old - new) * keep * (1 - keep)
+        by_reset = by_new * own * reset * (1 - reset)
+        follow = np.concatenate([by_keep, by_reset, by_new], axis=2)
+        through = np.concatenate([by_keep, by_reset, by_new * reset], axis=2)
+        carried, to_state = np.zeros_like(state), np.ascontiguousarray(p["state"].T)
         for t in reversed(range(len(words))):
-            old, _, keep, reset, new, own = kept[t]
             slope = back[t] + carried
-            by_new = slope * (1 - keep) * (1 - new ** 2)
-            by_keep = slope * (old - new) * keep * (1 - keep)
-            by_reset = by_new * own * reset * (1 - reset)
-            into[t] = np.concatenate([by_keep, by_reset, by_new], axis=1)
-            through = np.concatenate([by_keep, by_reset, by_new * reset], axis=1)
-            slopes["state"] += old.T @ through
-            carried = slope * keep + through @ p["state"].T
-            carried = np.where(first[t][:, None], np.float32(0), carried)
-        flat = into.reshape(-1, 3 * HIDDEN)
-        slopes["bias"] += flat.sum(axis=0)
-        slopes["input"] += embedded.reshape(-1, EMBEDDED).T @ flat
-        np.add.at(slopes["embed"], before.ravel(), flat @ p["input"].T)
+            wide = np.tile(slope, 3)
+            follow[t] *= wide
+            through[t] *= wide
+            carried = slope * keep[t] + through[t] @ to_state
+            carried[first[t]] = 0
+        flat = follow.reshape(-1, 3 * HIDDEN)
+        by_state = old.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
+        slopes["state"] = (slice(None), by_state)
+        slopes["bias"] = (slice(None), flat.sum(axis=0))
+        slopes["input"] = (slice(None), embedded.reshape(-1, EMBEDDED).T @ flat)
+        given_words = before.ravel()
+        order = np.argsort(given_words, kind="stable")
+        rows, begins = np.unique(given_words[order], return_index=True)
+        slopes["embed"] = (rows, np.add.reduceat((flat @ p["input"].T)[order], begins))
         return -float(chances.sum()), slopes, state
 
     def train(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], round_no: int = 0, rounds: int = 1) -> int:
@@ -196,7 +228,8 @@ class RecurrentModel:
             first = np.zeros(len(words), bool)
             first[np.cumsum(lengths) - lengths] = True
             before = np.where(first, len(self.p["embed"]) - 1, np.r_[0, words[:-1]])
-            lanes = min(LANES, -(-len(words) // STEPS))
+            # Few words are taken in narrower windows, for enough steps to learn.
+            lanes = min(LANES, -(-len(words) // (STEPS * TURNS)))
             steps = -(-len(words) // (lanes * STEPS)) * STEPS
             # The last lanes are filled up with words from the beginning.
             lane = [np.resize(x, lanes * steps).reshape(lanes, steps).T for x in (before, words, first)]
@@ -205,14 +238,23 @@ class RecurrentModel:
                 _, slopes, state = self.window_slopes(*(x[at:at + STEPS] for x in lane), state)
                 turn += 1
                 size = RATE * (1 - (round_no + at / steps) / rounds) * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn)
-                for name, slope in slopes.items():
+                for name, (rows, slope) in slopes.items():
                     slope /= lanes * STEPS
-                    one, two = moments[name]
+                    one, two = (moment[rows] for moment in moments[name])
                     one += 0.1 * (slope - one)
                     two += 0.01 * (slope ** 2 - two)
-                    self.p[name] -= np.float32(size) * one / (np.sqrt(two) + np.float32(1e-7))
+                    moments[name][0][rows], moments[name][1][rows] = one, two
+                    self.p[name][rows] -= np.float32(size) * one / (np.sqrt(two) + np.float32(1e-7))
+                    if name in ("class", "word"):
+                        self._bound(name, rows)
         return seen
 
+    def _bound(self, name: str, rows: slice | np.ndarray) -> None:
+        weights = self.p[name][rows]
+        np.clip(weights[..., :-1, :], -MOST_WEIGHT, MOST_WEIGHT, out=weights[..., :-1, :])
+        np.clip(weights[..., -1, :], -MOST_BIAS, MOST_BIAS, out=weights[..., -1, :])
+        self.p[name][rows] = weights
+
     def score(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log probability of each document; ``words`` holds them one after another."""
         order, steps = side_by_side(lengths)
@@ -242,21 +284,22 @@ class RecurrentModel:
         return total
 
 
-def _marked_words(block: dict, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and lengths of the documents of a block to learn from."""
+def _marked_words(block: dict, words: Vocabulary, round_no: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word numbers and lengths of the documents of a block to learn from in a round."""
     lengths, marked = np.array(block["lengths"], np.int64), np.array(block["marked"], bool)
+    marked &= np.arange(len(marked)) % rounds == round_no
     places = unpack(block["places"], int(lengths.sum()))[np.repeat(marked, lengths)]
     return words.number(block["words"])[places], lengths[marked]
 
 
 def train_on_blocks(blocks: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple[RecurrentModel, int]:
-    """The model after ``rounds`` rounds over all marked documents, and how many
-    words it learned from in each."""
-    model, seen = RecurrentModel(words.classes, words.class_words), 0
+    """The model after learning once from every marked document, in ``rounds``
+    rounds, and from how many words it learned."""
+    model, seen = RecurrentModel(words), 0
     for round_no in range(rounds):
 
         def learn(batches: Iterator[pa.RecordBatch], model=model, round_no=round_no) -> Iterator[pa.RecordBatch]:
-            parts = (_marked_words(row, words) for batch in batches
+            parts = (_marked_words(row, words, round_no, rounds) for batch in batches
                      for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
             size = model.train(parts, round_no, rounds)
             for name, weights in model.p.items() if size else ():
@@ -271,10 +314,11 @@ def train_on_blocks(blocks: DataFrame, words: Vocabulary, rounds: int = ROUNDS)
 
         kind = "name string, at long, size long, weights array<double>"
         learned = blocks.select("marked", "lengths", "places", "words").mapInArrow(learn, kind)
-        model = RecurrentModel(words.classes, words.class_words)
+        model, size = RecurrentModel(words), 0
         for row in learned.groupBy("name", "at").applyInPandas(add, kind).collect():
             model.p[row.name].reshape(-1)[row.at:row.at + len(row.weights)] = np.array(row.weights) / row["size"]
-            seen = row["size"]
+            size = row["size"]
+        seen += size
     return model, seen
 
 
@@ -328,15 +372,15 @@ def score_documents(docs: DataFrame, learn_from: str, id_col: str = "doc_id", te
     known = counts.where("word is not null and total > 0")
     tokens, distinct = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("total")).first()
     top = known.orderBy(F.col("total").desc(), "word").limit(
-        max(LEAST_FREQUENT_WORDS, CLASS_WORDS * math.isqrt(distinct)))
-    frequent = {bytes(r.word): i for i, r in enumerate(top.select("word").collect())}
+        max(LEAST_FREQUENT_WORDS, FREQUENT_WORDS_A_ROOT * math.isqrt(distinct)))
+    listed = top.select("word", "total").collect()
     # Frequent words are not among those of their ending.
     ending = F.conv(F.hex(F.expr("substring(word, -1, 1)")), 16, 10).cast("int") % ENDINGS
     rare = known.join(F.broadcast(top.select("word")), "word", "left_anti")
     endings = np.zeros((ENDINGS, 2))
     for number, *seen in rare.groupBy(ending).agg(F.sum("total"), F.count("total")).collect():
         endings[number] = seen
-    words = Vocabulary(frequent, endings)
+    words = Vocabulary({bytes(r.word): i for i, r in enumerate(listed)}, np.array([r.total for r in listed]), endings)
     model, _ = train_on_blocks(blocks, words)
     scored = blocks.select("block", "doc_ids", "marked", "lengths", "places", "words").groupBy("block").cogroup(
         counts.select("block", "place", "total").groupBy("block")
