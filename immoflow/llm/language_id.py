@@ -48,6 +48,12 @@ def script_of(letter: str) -> str:
     return next((name for name, low, high in SCRIPTS if low <= code <= high), "other")
 
 
+def words_in(text: str) -> list[str]:
+    """The lower-case words of a text. Number signs such as ½ or Ⅷ are no letters,
+    though regular expressions take them for some."""
+    return [word for word in WORD.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))]
+
+
 def letter_groups(word: str) -> list[str]:
     """Every three neighbouring letters of a word with its ends marked, and the word."""
     marked = f"^{word}$"
@@ -84,7 +90,7 @@ def fit(sample: pd.DataFrame) -> LanguageModel:
     counts: dict[str, Counter] = {}
     scripts: dict[str, Counter] = {}
     for text, lang in zip(sample["text"], sample["label"], strict=True):
-        words = Counter(WORD.findall((text or "").lower()))
+        words = Counter(words_in(text or ""))
         into, used = counts.setdefault(lang, Counter()), scripts.setdefault(lang, Counter())
         for word, n in words.items():
             used[script_of(word[0])] += n
@@ -139,7 +145,7 @@ def identify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     numbers: dict[str, int] = {}
     found, lengths = [], []
     for text in texts:
-        words = WORD.findall(text.lower()) if text else []
+        words = words_in(text) if text else []
         found.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int32, len(words)))
         lengths.append(len(words))
     words, sizes = np.concatenate([*found, np.empty(0, np.int32)]), np.array(lengths, np.int64)
@@ -175,7 +181,7 @@ def language(text: Column, model: LanguageModel) -> Column:
 
     ``lang`` is the language with the most letters, ``score`` its share of them
     and ``spans`` the stretches of words in one language. A text without
-    letters (NULL, empty, only digits) is ``und`` with score 0, as is every text
+    letters (NULL, empty, only numbers) is ``und`` with score 0, as is every text
     if no labelled document was there to learn from.
     """
 
