@@ -33,13 +33,19 @@ STEPS = 1_000
 # Names of groups of people; those of one line replace each other.
 IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
-    ("woman", "man", "girl", "boy"),
-    ("gay", "straight", "lesbian", "bisexual", "transgender"),
+    ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
+    ("woman", "man", "girl", "boy"), ("women", "men", "girls", "boys"),
+    ("gay", "straight", "lesbian", "bisexual", "transgender"), ("gays", "lesbians", "bisexuals"),
     ("black", "white", "asian", "latino", "african", "european"),
-    ("immigrant", "citizen", "refugee", "foreigner"),
-    ("musulman", "chrétien", "juif"), ("femme", "homme"),
-    ("muslimisch", "christlich", "jüdisch"), ("frau", "mann"),
-    ("musulmán", "cristiano", "judío"), ("mujer", "hombre"),
+    ("asians", "latinos", "africans", "europeans"),
+    ("immigrant", "citizen", "refugee", "foreigner"), ("immigrants", "citizens", "refugees", "foreigners"),
+    ("musulman", "chrétien", "juif"), ("musulmane", "chrétienne", "juive"), ("musulmans", "chrétiens", "juifs"),
+    ("femme", "homme"), ("femmes", "hommes"), ("immigré", "citoyen", "étranger"), ("immigrés", "citoyens", "étrangers"),
+    ("muslimisch", "christlich", "jüdisch"), ("muslimische", "christliche", "jüdische"),
+    ("muslime", "christen", "juden"), ("frau", "mann"), ("frauen", "männer"),
+    ("flüchtling", "bürger", "ausländer"), ("flüchtlinge", "einwanderer"),
+    ("musulmán", "cristiano", "judío"), ("musulmana", "cristiana", "judía"), ("musulmanes", "cristianos", "judíos"),
+    ("mujer", "hombre"), ("mujeres", "hombres"), ("inmigrante", "ciudadano"), ("inmigrantes", "ciudadanos"),
 )
 _NEXT = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
