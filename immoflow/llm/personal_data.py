@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import random
 import re
+from array import array
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 REGION = re.compile(r"(?<!\S)[^\s\d@]*+[\d@]\S*+(?:[ \t]{1,2}[^\s\d@]*+[\d@]\S*+)*+")
 ATOM = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 MAX_ATOMS = 20
+PLACES_AT_ONCE = 1 << 10
 
 
 def passes_luhn(digits: str) -> bool:
@@ -105,6 +109,11 @@ def span_features(region: str, start: int, end: int) -> list[float]:
     )]
 
 
+def places_between_atoms(region: str) -> array:
+    """Where spans may begin or end."""
+    return array("q", [*(m.start() for m in ATOM.finditer(region)), len(region)])
+
+
 class SpanModel:
     """Weights of each feature for each kind, and the score of text outside any span."""
 
@@ -112,37 +121,41 @@ class SpanModel:
         self.weights = np.zeros((len(span_features("0", 0, 1)), len(KINDS)))
 
     @staticmethod
-    def candidates(region: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Places between atoms, (first, last place) of each span, its features."""
-        places = [m.start() for m in ATOM.finditer(region)] + [len(region)]
-        pairs = [(i, j) for j in range(1, len(places)) for i in range(max(0, j - MAX_ATOMS), j)
+    def candidates(region: str, places: list[int], begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """(first, last place) of the spans that end at the places from ``begin``
+        to before ``end``, and their features."""
+        pairs = [(i, j) for j in range(begin, end) for i in range(max(0, j - MAX_ATOMS), j)
                  if not region[places[i]].isspace() and not region[places[j] - 1].isspace()]
         rows = [span_features(region, places[i], places[j]) for i, j in pairs]
-        return places, np.array(pairs, int).reshape(-1, 2), np.array(rows).reshape(len(rows), -1)
+        return np.array(pairs, int).reshape(-1, 2), np.array(rows).reshape(len(rows), -1)
 
     def find(self, region: str) -> list[tuple[int, int, int]]:
-        """The best (kind number, start, end) spans of a region, by dynamic programming."""
-        places, pairs, rows = self.candidates(region)
-        scores = rows @ self.weights if len(rows) else np.zeros((0, len(KINDS)))
-        kinds = scores.argmax(axis=1)
-        best, back = [0.0], [None]
-        by_end: dict[int, list[int]] = {}
-        for k, (_, end) in enumerate(pairs.tolist()):
-            by_end.setdefault(end, []).append(k)
-        for end in range(1, len(places)):
-            top, origin = best[end - 1], None
-            for k in by_end.get(end, ()):
-                if (total := best[pairs[k, 0]] + scores[k, kinds[k]]) > top:
-                    top, origin = total, k
-            best.append(top)
-            back.append(origin)
+        """The best (kind number, start, end) spans of a region, by dynamic programming.
+
+        Features are built as it moves on; of places passed it keeps the best
+        score, and the kind and length of the span that ends there."""
+        places = places_between_atoms(region)
+        best, kind_of, length_of = array("d", [0.0]), bytearray(1), bytearray(1)
+        for block in range(1, len(places), PLACES_AT_ONCE):
+            stop = min(block + PLACES_AT_ONCE, len(places))
+            pairs, rows = self.candidates(region, places, block, stop)
+            scores = rows @ self.weights if len(rows) else np.zeros((0, len(KINDS)))
+            kinds, tops, spans, at = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist(), pairs.tolist(), 0
+            for end in range(block, stop):
+                top, kind, length = best[end - 1], 0, 0
+                while at < len(spans) and spans[at][1] == end:
+                    start = spans[at][0]
+                    if (total := best[start] + tops[at]) > top:
+                        top, kind, length = total, kinds[at], end - start
+                    at += 1
+                best.append(top)
+                kind_of.append(kind)
+                length_of.append(length)
         found, end = [], len(places) - 1
         while end:
-            if (k := back[end]) is None:
-                end -= 1
-                continue
-            found.append((int(kinds[k]), places[pairs[k, 0]], places[end]))
-            end = int(pairs[k, 0])
+            if length := length_of[end]:
+                found.append((kind_of[end], places[end - length], places[end]))
+            end -= length or 1
         return found[::-1]
 
     def fit(self, examples: list[tuple[str, list[tuple[int, int, int]]]], rounds: int = 30,
@@ -150,7 +163,8 @@ class SpanModel:
         """Raise the likelihood of the true spans among all ways to cut each region."""
         prepared = []
         for region, spans in examples:
-            places, pairs, rows = self.candidates(region)
+            places = places_between_atoms(region)
+            pairs, rows = self.candidates(region, places, 1, len(places))
             true = np.zeros((len(pairs), len(KINDS)))
             marked = {(places.index(a), places.index(b)): kind for kind, a, b in spans}
             for k, pair in enumerate(map(tuple, pairs.tolist())):
@@ -235,10 +249,13 @@ def find_personal_data(text: str | None, model: SpanModel) -> list[dict]:
         return []
     known = known_spans(text)
     spans = [(*s, True) for s in known]
+    begins = sorted((start, end) for _, start, end in known)
+    # How far the known forms reach that begin no later than each one.
+    reach = [0, *accumulate((end for _, end in begins), max)]
     for region in REGION.finditer(text):
         for kind, start, end in model.find(region[0]):
             start, end = start + region.start(), end + region.start()
-            if all(end <= a or b <= start for _, a, b in known):
+            if reach[bisect_left(begins, (end, 0))] <= start:
                 spans.append((kind, start, end, False))
     return [{"kind": KINDS[k], "start": a, "end": b, "known": own} for k, a, b, own in sorted(spans)]
 
