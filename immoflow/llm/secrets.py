@@ -2,8 +2,9 @@
 
 Known forms are regular expressions. Random-looking strings are found by the
 Shannon entropy of a window that slides over each long run of token
-characters: as the window moves, the counts of the entering and the leaving
-character change the entropy, so it is never summed anew. Known forms, UUIDs and
+characters. How often each character stands in the window is kept from step to
+step: an entering or leaving one changes its count and with it the entropy, so
+neither is ever taken anew. Very long runs are cut into stretches that overlap. Known forms, UUIDs and
 placeholders are cut out of a run first, so they don't hide a secret beside them.
 What is left is judged as a whole, as base64 has separators of its own, and then
 piece by piece between separators. Thresholds differ by character class. Everything is a column expression; no row leaves the JVM.
@@ -26,6 +27,9 @@ WINDOW = 24
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % WINDOW
 PIECE = r"(?<![A-Za-z0-9])[A-Za-z0-9]{%d,}" % WINDOW
 AFTER_SEPARATOR = r"(?<=[+/_=-])"
+# Token characters lie between these two, by ASCII code.
+FIRST_SYMBOL, SYMBOLS = 43, 80
+STRETCH = 256
 # Bits per character that a window must reach, by character class. Below them are
 # about 1 in 100 random strings of WINDOW characters.
 HEX_BITS = 3.0
@@ -63,38 +67,47 @@ def _located(text: Column, pattern: str, kind: str, body_group: int = 0) -> Colu
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
-def _gain(same: Column) -> Column:
-    """Change of sum(n * ln n) when a character joins ``same`` equal ones."""
-    n = same.cast("double")
-    return (n + 1) * F.log(n + 1) - F.when(n > 0, n * F.log(n)).otherwise(0.0)
+def _moves(string: Column, window: int) -> Column:
+    """What happens as a window moves over ``string``: which character (by its
+    place among the token characters) enters or leaves, and if the window is full then."""
+    symbols = F.transform(F.split(string, "", -1), lambda c: F.ascii(c) - (FIRST_SYMBOL - 1))
+    left = F.concat(F.array_repeat(F.lit(None).cast("int"), window), symbols)
 
+    def move(symbol: Column, by: int, full: Column) -> Column:
+        return F.struct(symbol.alias("symbol"), F.lit(by).alias("by"), full.alias("full"))
 
-def _same(string: Column, at: Column, begin: Column, length: Column) -> Column:
-    """How often the character at ``at`` occurs in a piece of ``string``."""
-    piece = F.substring(string, begin, length)
-    return F.length(piece) - F.length(F.replace(piece, F.substring(string, at, F.lit(1)), F.lit("")))
+    return F.filter(F.flatten(F.transform(
+        F.arrays_zip(symbols.alias("new"), left.alias("old")),
+        lambda pair, at: F.array(move(pair["old"], -1, F.lit(False)), move(pair["new"], 1, at >= window - 1)),
+    )), lambda m: m["symbol"].between(1, SYMBOLS))
+
+
+def _stretch_total(string: Column, window: int) -> Column:
+    """Least sum(n * ln n) over the characters of any window in ``string``."""
+    # How the sum changes as a character joins n equal ones.
+    gains = F.lit([(n + 1) * math.log(n + 1) - (n and n * math.log(n)) for n in range(window)])
+    # Each character's count is itself one character, "0" for none.
+    start = F.struct(F.lit("0" * SYMBOLS).alias("counts"), F.lit(0.0).alias("total"),
+                     F.lit(None).cast("double").alias("least"))
+
+    def step(state: Column, m: Column) -> Column:
+        code = F.ascii(F.substring(state["counts"], m["symbol"], F.lit(1)))
+        total = state["total"] + m["by"] * F.get(gains, F.least(code, code + m["by"]) - ord("0"))
+        return F.struct(
+            F.overlay(state["counts"], F.char(code + m["by"]), m["symbol"]).alias("counts"), total.alias("total"),
+            F.when(m["full"], F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
+
+    return F.aggregate(_moves(string, window), start, step)["least"]
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``window``
-    neighbouring characters; NULL for shorter strings."""
-    one, width = F.lit(1), F.lit(window)
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("least"))
-
-    def step(state: Column, at: Column) -> Column:
-        first = F.greatest(one, at - width + 1)
-        gone = at - width
-        left = F.when(gone >= 1, _gain(_same(string, gone, gone + 1, width - 1))).otherwise(0.0)
-        total = state["total"] - left + _gain(_same(string, at, first, at - first))
-        return F.struct(
-            total.alias("total"),
-            F.when(at >= width, F.least(state["least"], total)).otherwise(state["least"])
-            .alias("least"),
-        )
-
-    places = F.sequence(one, F.length(string))
-    least = F.aggregate(places, start, step)["least"]
-    return F.when(F.length(string) >= width, (math.log(window) - least / window) / math.log(2))
+    neighbouring characters of a run of token characters; NULL for shorter ones."""
+    # Each stretch begins where the windows of the one before have all begun.
+    stretch = r"(?s)(?=(.{%d,%d})).{1,%d}" % (window, STRETCH + window - 1, STRETCH)
+    least = F.array_min(F.transform(F.regexp_extract_all(string, F.lit(stretch), 1),
+                                    lambda s: _stretch_total(s, window)))
+    return (math.log(window) - least / window) / math.log(2)
 
 
 def _within(span: Column, pattern: str) -> Column:
