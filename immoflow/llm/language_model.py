@@ -33,7 +33,7 @@ from immoflow.sources.scratch import materialize
 END = b"\n"  # white space, so never a word
 CLASS_WORDS = 32
 LEAST_FREQUENT_WORDS = 1_024
-FREQUENT_WORDS_A_ROOT = 8  # frequent words by the square root of the distinct ones
+FREQUENT_WORDS_A_ROOT = 4  # frequent words by the square root of the distinct ones
 ENDINGS = 31
 HIDDEN, EMBEDDED = 16, 12
 # States lie within 1, so no exponential of a logit leaves the range of a float.
