@@ -45,6 +45,12 @@ CLEAN_LISTINGS = _struct(
     ("cleaned_at", T.TimestampNTZType()),
 )
 
+LISTING_SIGHTINGS = _struct(
+    ("sighting_id", _L), ("link", _S), ("category", _S), ("title", _S), ("price_dh", PRICE),
+    ("city", _S), ("district", _S), ("surface_m2", _I), ("rooms", _I), ("floor", _I), ("details", _S),
+    ("seen_at", T.TimestampNTZType()), ("arrived_at", T.TimestampNTZType()),
+)
+
 DIM_LOCALISATION = _struct(("city", _S), ("district", _S))
 
 DIM_TEMPS = _struct(
@@ -88,4 +94,5 @@ INPUT_TABLES = {
     "listing_cards": LISTING_CARDS,
     "raw_listings": RAW_LISTINGS,
     "stored_listings": STORED_LISTINGS,
+    "listing_sightings": LISTING_SIGHTINGS,
 }

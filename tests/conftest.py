@@ -12,7 +12,7 @@ import pytest
 from immoflow.session import build_session
 
 TABLES = ("category_catalog", "known_locations", "result_pages", "listing_cards",
-          "raw_listings", "stored_listings")
+          "raw_listings", "stored_listings", "listing_sightings")
 
 
 def data_root() -> str:
