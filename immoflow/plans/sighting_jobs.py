@@ -8,6 +8,7 @@ from immoflow.operators.level_breaks import price_level_breaks as level_breaks
 from immoflow.operators.link_filter import build_link_filter, maybe_known
 from immoflow.operators.losses import collection_losses as losses
 from immoflow.operators.places import repair_place_names as repaired_places
+from immoflow.operators.relisted import relisted_properties as relisted
 from immoflow.plans.erasure import erase_sellers
 from immoflow.session import run_folder
 from immoflow.sources.tables import read_table
@@ -83,4 +84,9 @@ def erase_seller_data(spark, data_dir):
     return erase_sellers(layers, read_table(spark, data_dir, "erasure_requests"), run_folder(spark, "erasure"))
 
 
+def relisted_properties(spark, data_dir):
+    """Properties put up again under a new link, with how sure that is."""
+    return relisted(read_table(spark, data_dir, "listing_sightings"), run_folder(spark, "relisted"))
+
+
 SIGHTING_SQL = {"time_on_market": TIME_ON_MARKET, "price_against_market": PRICE_AGAINST_MARKET}
