@@ -1,6 +1,6 @@
 """Exact top-k search by inner product with ball trees.
 
-Vectors are dealt into shards, and each shard builds a ball tree: every node
+Vectors are dealt into shards once, and each shard builds one ball tree: every node
 knows the centre and the radius of its vectors, which bound the inner product
 of any of them with a query. A query visits the nodes in the order of that
 bound and stops when none can beat its k-th best score so far. Queries first
@@ -11,9 +11,10 @@ other shards, which start from it.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ from immoflow.session import run_folder
 from immoflow.sources.scratch import materialize
 
 SHARD_ROWS = 16_384
-QUERY_ROWS = 4_096
 LEAF_ROWS = 128
+ORDER = ["length", "shard", "asks"]
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -83,16 +84,40 @@ class BallTree:
         return [(int(score), -row) for score, row in best]
 
 
-def _search_shard(k: int):
-    def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        hits = []
-        if len(vectors) and len(queries):
-            tree = BallTree(vectors["vec_id"].to_numpy(), np.stack(vectors["vec"].to_numpy()))
-            for own_id, vec, floor in zip(queries["query_id"], queries["vec"], queries["floor"], strict=True):
-                query = np.asarray(vec, np.float64)
-                floor = -np.inf if pd.isna(floor) else float(floor)
-                hits += [(own_id, row, score) for score, row in tree.search(query, own_id, k, floor)]
-        return pd.DataFrame(hits, columns=["query_id", "vec_id", "score"]).astype("int64")
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The rows of a sorted batch by (length, shard, asks)."""
+    keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ORDER], axis=1)
+    cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+    for begin, end in zip(cuts, cuts[1:], strict=False):
+        if end > begin:
+            yield tuple(keys[begin].tolist()), batch.slice(begin, end - begin)
+
+
+def _search_shards(k: int):
+    """Build the tree of each shard from its vectors, which come first, and pass
+    all its queries through it."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, ids, vectors, tree = None, [], [], None
+        for batch in batches:
+            for (length, shard, asks), rows in _stretches(batch):
+                if (length, shard) != current:
+                    current, ids, vectors, tree = (length, shard), [], [], None
+                matrix = rows.column("vec").flatten().to_numpy().reshape(len(rows), length)
+                if not asks:
+                    ids.append(rows.column("vec_id").to_numpy())
+                    vectors.append(matrix)
+                    continue
+                if not ids:
+                    continue
+                tree = tree or BallTree(np.concatenate(ids), np.concatenate(vectors))
+                hits = []
+                for own_id, vec, floor in zip(rows.column("vec_id").to_pylist(), matrix.astype(np.float64),
+                                              rows.column("floor").to_pylist(), strict=True):
+                    hits += [(own_id, row, score) for score, row in
+                             tree.search(vec, own_id, k, -np.inf if floor is None else float(floor))]
+                yield pa.RecordBatch.from_arrays(
+                    list(np.array(hits, np.int64).reshape(-1, 3).T.copy()), names=["query_id", "vec_id", "score"])
 
     return search
 
@@ -102,38 +127,36 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS,
-          query_rows: int = QUERY_ROWS) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each query.
 
     Both tables have (vec_id, vec), ``vec`` an array of whole numbers without
     NULLs. Returns query_id, rank from 1, vec_id, score; ties go to the smaller
     vec_id, a row never finds itself, and fewer rows than ``k`` are all
-    returned. Only vectors of one length are compared. Ids are unique.
+    returned. Only vectors of one length are compared. Ids are unique and not
+    NULL.
+
+    A task holds one shard's vectors, and queries a batch at a time.
     """
     folder = run_folder(vectors.sparkSession, "top_k")
     size = F.size("vec").alias("length")
     vectors = materialize(vectors.select("vec_id", "vec", size), f"{folder}/vectors")
-    queries = materialize(queries.select(F.col("vec_id").alias("query_id"), "vec", size),
-                          f"{folder}/queries")
-    # A block of queries meets a shard of vectors in one task, so both are bounded.
+    queries = materialize(queries.select("vec_id", "vec", size), f"{folder}/queries")
     shards = -(-vectors.count() // shard_rows) or 1
-    blocks = -(-queries.count() // query_rows) or 1
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    keys = ["length", "shard", "block"]
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
-    dealt = vectors.withColumn("shard", shard).select("*", every_block)
+    dealt = vectors.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("long").alias("shard"),
+                           F.lit(False).alias("asks"), F.lit(None).cast("long").alias("floor"))
 
     def search(asked: DataFrame) -> DataFrame:
-        return dealt.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(_search_shard(k), HITS)
-
-    home = queries.withColumn("shard", F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(shards))) \
-        .withColumn("block", block)
-    first = materialize(search(home.withColumn("floor", F.lit(None).cast("long"))), f"{folder}/first")
-    floors = _best(first, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
-    rest = home.join(floors, "query_id", "left").withColumnRenamed("shard", "home") \
-        .select("*", other).where("shard != home").drop("home")
-    hits = first.unionByName(search(rest)) if shards > 1 else first
-    return _best(hits, k).select("query_id", "rank", "vec_id", "score")
+        rows = dealt.unionByName(asked.withColumn("asks", F.lit(True)))
+        return rows.repartition("length", "shard").sortWithinPartitions(*ORDER).mapInArrow(_search_shards(k), HITS)
+
+    # Every query begins in one shard; the others start from the k-th score there.
+    home = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(shards)).cast("long")
+    first = materialize(search(queries.select("*", home.alias("shard"), F.lit(None).cast("long").alias("floor"))),
+                        f"{folder}/first")
+    if shards == 1:
+        return _best(first, k).select("query_id", "rank", "vec_id", "score")
+    floors = _best(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard")
+    rest = queries.join(floors, "vec_id", "left").select("*", home.alias("home"), every).where("shard != home").drop("home")
+    return _best(first.unionByName(search(rest)), k).select("query_id", "rank", "vec_id", "score")
