@@ -39,7 +39,7 @@ HIDDEN, EMBEDDED = 16, 12
 # States lie within 1, so no exponential of a logit leaves the range of a float.
 MOST_WEIGHT, MOST_BIAS = 4.0, 20.0
 WEIGHTS_A_ROW = 1 << 14
-LANES, STEPS, TURNS, ROUNDS, RATE = 512, 16, 128, 3, 0.01
+LANES, STEPS, TURNS, ROUNDS, RATE = 512, 16, 128, 2, 0.01
 WINDOW_WORDS = 1 << 14
 RESULT = ("doc_id long, marked boolean, n_tokens long, n_known long, base_score double, score double")
 
