@@ -60,6 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows written at ``path`` so far: none if nothing was written yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 @dataclass
 class ListingStore:
     """Tables of one deployment, under ``root``.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from immoflow import schemas
 from immoflow.operators import cards as card_ops
 from immoflow.plans.daily import RunReport, cards_to_staging, next_id_offset, run_batch
-from immoflow.sources.store import ListingStore
+from immoflow.sources.store import ListingStore, read_written
 
 
 def card_stream(spark: SparkSession, landing_dir: str,
@@ -91,7 +91,9 @@ def link_first_sightings(spark: SparkSession, landing_dir: str, stored_links: Da
 
     _run_available(first.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir)
     latest = F.max_by(F.struct("first_card_id", "first_arrived_at", "sightings"), "batch")
-    return spark.read.parquet(output_dir).groupBy("href").agg(latest.alias("_latest")) \
+    written = read_written(spark, output_dir, "href string, first_card_id long, first_arrived_at timestamp_ntz,"
+                                              " sightings long, batch long")
+    return written.groupBy("href").agg(latest.alias("_latest")) \
         .select("href", "_latest.*")
 
 
@@ -113,4 +115,4 @@ def running_page_yield(spark: SparkSession, landing_dir: str, checkpoint_dir: st
         counts.writeStream.outputMode("complete").foreachBatch(_replace_result(output_dir)),
         checkpoint_dir,
     )
-    return spark.read.parquet(output_dir)
+    return read_written(spark, output_dir, "category string, page_no int, listings long")

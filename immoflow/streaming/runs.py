@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from immoflow import schemas
 from immoflow.operators.joins import small_table
+from immoflow.sources.store import read_written
 
 GAP = "INTERVAL '30' MINUTE"
 SLOT_SECONDS = 600  # shorter than the gap, so no run ends within a slot
@@ -34,8 +35,8 @@ def collection_runs(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
     query = spark.readStream.schema(schemas.LISTING_SIGHTINGS).parquet(landing_dir).writeStream.foreachBatch(write) \
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
-    seen = spark.read.schema("slot long, link string, category string, first timestamp_ntz, last timestamp_ntz,"
-                             " sightings long").parquet(output_dir)
+    seen = read_written(spark, output_dir, "slot long, link string, category string, first timestamp_ntz,"
+                                           " last timestamp_ntz, sightings long")
     # One row per slot: 144 a day.
     in_time = Window.orderBy("slot")
     slots = seen.groupBy("slot").agg(F.min("first").alias("first"), F.max("last").alias("last")).withColumn(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from immoflow import schemas
+from immoflow.sources.store import read_written
 
 SILENT_MICROS = 7 * 24 * 3600 * 1_000_000
 # One entry a stretch: first and last sighting (microseconds), the last one's id and price.
@@ -68,7 +69,7 @@ def silent_links(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out
     query = seen.writeStream.outputMode("update").foreachBatch(write) \
         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
-    latest = spark.read.schema(f"link string, {STRETCHES}, batch long").parquet(output_dir).groupBy("link").agg(
+    latest = read_written(spark, output_dir, f"link string, {STRETCHES}, batch long").groupBy("link").agg(
         F.max_by(F.struct("begins", "ends", "prices"), "batch").alias("seen")).select("link", "seen.*")
     last = latest.agg(F.max(F.array_max("ends"))).first()[0]
     silences = latest.where(F.col("link").isNotNull()).select("link", F.posexplode(F.arrays_zip(
