@@ -91,14 +91,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``size`` counts words; ``copies`` says how often the mix takes the document
     (0 to ``max_copies``). A NULL text has no words; documents without words are
     drawn only as whole copies. A NULL source is a source of its own. Rows
-    repeated with one id get the same rank. Other columns are ignored; an empty
-    table gives an empty mix.
+    repeated with one id, or without any, are documents of their own that are
+    drawn in turn. Other columns are ignored; an empty table gives an empty mix.
     """
     folder = run_folder(docs.sparkSession, "mixing")
     words = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
         .alias("size"),
+        F.monotonically_increasing_id().alias("row"),  # tells apart rows of one id; written once
     ), f"{folder}/words")
     targets = source_targets(words.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, max_copies)
@@ -125,11 +126,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .agg(F.min(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))
         .select("source", F.col("cut.bin").alias("cut_bin"), "cut.before")
     )
-    cut = _same_source(drawn.select("doc_id", "source", "size", "rank", "bin", "rest"), cuts)
-    order = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(*_SO_FAR)
+    cut = _same_source(drawn.select("doc_id", "row", "source", "size", "rank", "bin", "rest"), cuts)
+    order = Window.partitionBy("source").orderBy("rank", "doc_id", "row").rowsBetween(*_SO_FAR)
     inside = cut.where("bin = cut_bin").withColumn("upto", F.col("before") + F.sum("size").over(order))
     whole_fit = inside.where("upto <= rest").groupBy("source").agg(
-        F.max(F.struct("rank", "doc_id")).alias("last"), F.max("upto").alias("upto"))
+        F.max(F.struct("rank", "doc_id", "row")).alias("last"), F.max("upto").alias("upto"))
     limits = _same_source(cuts, whole_fit, "left").select(
         "source", "cut_bin", "last", F.coalesce("upto", "before").alias("reached"))
     limits = materialize(limits, f"{folder}/limits")
@@ -138,18 +139,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "drawn", (F.col("chance") > 0) & (
             F.col("cut_bin").isNull() | (F.col("bin") < F.col("cut_bin"))
             | ((F.col("bin") == F.col("cut_bin")) & F.coalesce(
-                F.struct("rank", "doc_id") <= F.col("last"), F.lit(False)))))
+                F.struct("rank", "doc_id", "row") <= F.col("last"), F.lit(False)))))
     # The words still missing are less than the next document holds; the one
     # that comes closest to them is drawn last.
     missing = F.col("rest") - F.col("reached")
     closest = (
         marked.where("not drawn and chance > 0")
         .groupBy("source").agg(F.min(F.struct(
-            F.abs(missing - F.col("size")).alias("off"), "rank", "doc_id",
+            F.abs(missing - F.col("size")).alias("off"), "rank", "doc_id", "row",
             missing.alias("missing"))).alias("next"))
-        .where("next.off < next.missing").select("source", F.col("next.doc_id").alias("last_id"))
+        .where("next.off < next.missing").select("source", F.col("next.row").alias("last_row"))
     )
-    drawn_last = F.coalesce(~F.col("drawn") & (F.col("doc_id") == F.col("last_id")), F.lit(False))
+    drawn_last = F.coalesce(~F.col("drawn") & (F.col("row") == F.col("last_row")), F.lit(False))
     return _same_source(marked, closest, "left").select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + (F.col("drawn") | drawn_last).cast("int")).cast("int").alias("copies"),
