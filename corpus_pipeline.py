@@ -43,9 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share of words."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(taken, "doc_id").withColumn(
+    """Repeat or leave out documents so that each source gets its share of words.
+
+    Rows that share an id, or have none, can't be told apart here: all of them
+    are repeated as often as the one taken most."""
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_taken_id")).agg(
+        F.max("copies").alias("_copies"))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken_id"))).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
