@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -85,17 +86,32 @@ class LanguageModel:
         return scores + np.stack([self.scripts.get(script_of(w[0]), anywhere) for w in words])
 
 
+def count_groups(samples: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often letter groups, and words of each script, occur in texts of each label."""
+    for sample in samples:
+        counts: Counter = Counter()
+        for text, lang in zip(sample["text"], sample["label"], strict=True):
+            for word, n in Counter(words_in(text or "")).items():
+                counts[lang, True, script_of(word[0])] += n
+                for group in letter_groups(word):
+                    counts[lang, False, group] += n
+            counts[lang, True, ""] += 0  # a language stays known if its texts have no words
+        yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["label", "is_script", "name", "n"])
+
+
 def fit(sample: pd.DataFrame) -> LanguageModel:
-    """Count letter groups over a sample with columns text and label."""
+    """Learn from a sample with columns text and label."""
+    return from_counts(pd.concat(count_groups([sample])))
+
+
+def from_counts(counted: pd.DataFrame) -> LanguageModel:
+    """The model of what ``count_groups`` found, each label and name once."""
     counts: dict[str, Counter] = {}
     scripts: dict[str, Counter] = {}
-    for text, lang in zip(sample["text"], sample["label"], strict=True):
-        words = Counter(words_in(text or ""))
-        into, used = counts.setdefault(lang, Counter()), scripts.setdefault(lang, Counter())
-        for word, n in words.items():
-            used[script_of(word[0])] += n
-            for group in letter_groups(word):
-                into[group] += n
+    for lang, is_script, name, n in counted.itertuples(index=False):
+        own = counts.setdefault(lang, Counter()), scripts.setdefault(lang, Counter())
+        if name:
+            own[is_script][name] += n
     languages = sorted(counts)
     total = sum(counts.values(), Counter())
     groups = {g: i for i, g in enumerate(sorted(g for g, n in total.items() if n >= MIN_COUNT))}
@@ -171,9 +187,12 @@ def identify(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most ``rows_per_language`` documents of each known language."""
+    """Fit on at most ``rows_per_language`` documents of each known language. Their
+    texts are counted where they are; only the counts come to the driver."""
     labels = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("label"))
-    return fit(labelled_sample(docs, labels, rows_per_language, id_col, text_col).toPandas())
+    counted = labelled_sample(docs, labels, rows_per_language, id_col, text_col).select("text", "label").mapInPandas(
+        count_groups, "label string, is_script boolean, name string, n long")
+    return from_counts(counted.groupBy("label", "is_script", "name").agg(F.sum("n").alias("n")).toPandas())
 
 
 def language(text: Column, model: LanguageModel) -> Column:
