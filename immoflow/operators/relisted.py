@@ -54,7 +54,8 @@ def candidate_pairs(listings: DataFrame) -> DataFrame:
         return (F.lower(F.trim(F.col(f"old.{field}").cast("string")))
                 != F.lower(F.trim(F.col(f"new.{field}").cast("string")))).cast("int")
 
-    price = F.abs(F.log(F.col("old.price_dh").cast("double") / F.col("new.price_dh")))
+    # A price of 0 is none, so it tells nothing on either side.
+    price = F.abs(F.log(F.col("old.price_dh").cast("double") / F.nullif(F.col("new.price_dh"), F.lit(0))))
     words = [F.array_distinct(F.split(F.lower(F.trim(f"{side}.title")), r"[^\p{L}\p{N}]+")) for side in ("old", "new")]
     title = 1 - F.size(F.array_intersect(*words)) / F.size(F.array_union(*words))
     title = F.when(F.col("old.title").isNotNull() & F.col("new.title").isNotNull(), title)

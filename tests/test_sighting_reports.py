@@ -14,7 +14,7 @@ import numpy as np
 from immoflow import schemas
 from immoflow.operators.level_breaks import best_periods, price_level_breaks
 from immoflow.operators.losses import collection_losses
-from immoflow.operators.relisted import relisted_properties
+from immoflow.operators.relisted import candidate_pairs, last_states, relisted_properties
 from immoflow.plans.erasure import erase_sellers
 from immoflow.streaming.runs import collection_runs
 from tests.compare import assert_same_rows, rows_of
@@ -154,3 +154,13 @@ def test_relisted_properties(spark, tmp_path):
     assert all(0.5 <= r.match_probability <= 1 for r in found)
     assert len({r.old_link for r in found}) == len({r.new_link for r in found}) == len(found)
     assert relisted_properties(sightings(spark, []), f"{tmp_path}/b").count() == 0
+
+
+def test_a_price_of_zero_tells_nothing(spark):
+    day = dt.datetime(2026, 1, 1, 3)
+    prices = {"a": (0, 5), "b": (5, 0), "c": (0, 0), "d": (5, 5), "e": (None, 5)}
+    rows = [{"link": f"{city}{i}", "sighting_id": i, "category": "Maison", "city": city, "surface_m2": 80, "title": "t",
+             "price_dh": None if price is None else Decimal(price), "seen_at": day + dt.timedelta(days=3 * i)}
+            for city, both in prices.items() for i, price in enumerate(both)]
+    pairs = candidate_pairs(last_states(sightings(spark, rows))).collect()
+    assert {r.old_link[0]: r.price for r in pairs} == {"a": -1, "b": -1, "c": -1, "d": 0, "e": -1}
