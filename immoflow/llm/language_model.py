@@ -41,6 +41,7 @@ MOST_WEIGHT, MOST_BIAS = 4.0, 20.0
 WEIGHTS_A_ROW = 1 << 14
 LANES, STEPS, TURNS, ROUNDS, RATE = 512, 16, 128, 2, 0.01
 WINDOW_WORDS = 1 << 14
+CACHED_WORDS = 1 << 10  # whose chances of all classes fit a core's cache
 RESULT = ("doc_id long, marked boolean, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -80,7 +81,9 @@ class Vocabulary:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class RecurrentModel:
@@ -116,12 +119,14 @@ class RecurrentModel:
 
     def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what backpropagation needs. ``given`` is the
-        embedded word times the input weights."""
-        own = state @ self.p["state"]
-        gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
-        keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * own[:, 2 * HIDDEN:])
-        return new + keep * (state - new), keep, reset, new, own[:, 2 * HIDDEN:]
+        embedded word times the input weights.
+
+        Both have a column for each sequence, so that gates are whole rows."""
+        own = self.p["state"].T @ state
+        gates = _sigmoid(given[:2 * HIDDEN] + own[:2 * HIDDEN])
+        keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+        new = np.tanh(given[2 * HIDDEN:] + reset * own[2 * HIDDEN:])
+        return new + keep * (state - new), keep, reset, new, own[2 * HIDDEN:]
 
     def log_chance(self, states: np.ndarray, words: np.ndarray,
                    slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -132,6 +137,8 @@ class RecurrentModel:
         first = self.classes * self.class_words
         group = np.where(words < first, words // self.class_words, words - first + self.classes)
         # Words of one class lie next to each other.
+        if self.classes + ENDINGS <= 1 << 16:
+            group = group.astype(np.uint16)  # sorted many times faster
         order = np.argsort(group, kind="stable")
         group, words = group[order], words[order]
         given = np.ones((len(words), HIDDEN + 1), states.dtype)
@@ -150,8 +157,14 @@ class RecurrentModel:
             logits[rows, target] -= 1
             return result, given.T @ logits, logits @ weights[:-1].T
 
-        result, slope, back = choose(given, self.p["class"], group)
-        bounds = np.searchsorted(group, np.arange(self.classes + 1))
+        result, back, slope = np.empty(len(words), states.dtype), np.empty_like(states), 0
+        for at in range(0, len(words), CACHED_WORDS):
+            part = slice(at, at + CACHED_WORDS)
+            result[part], own, below = choose(given[part], self.p["class"], group[part])
+            if slopes is not None:
+                slope += own
+                back[part] = below
+        bounds = np.searchsorted(group, np.arange(self.classes + 1, dtype=group.dtype))
         touched = np.flatnonzero(np.diff(bounds))
         by_class = []
         for number in touched.tolist():
@@ -180,38 +193,40 @@ class RecurrentModel:
         ``before`` has the word before each one; ``first`` marks the words that
         begin a document, where the state starts anew."""
         p, slopes = self.p, {}
-        embedded = p["embed"][before]
-        given = embedded @ p["input"] + p["bias"]
-        states, old, keep, reset, new, own = kept = np.empty((6, *before.shape, HIDDEN), given.dtype)
-        for t in range(len(words)):
-            old[t] = np.where(first[t][:, None], np.float32(0), state)
+        embedded = p["embed"][before].transpose(0, 2, 1)
+        given = p["input"].T @ embedded + p["bias"][:, None]
+        steps, lanes = before.shape
+        state = state.T
+        states, old, keep, reset, new, own = kept = np.empty((6, steps, HIDDEN, lanes), given.dtype)
+        for t in range(steps):
+            old[t] = np.where(first[t], np.float32(0), state)
             state, *kept[2:, t] = self.step(given[t], old[t])
             states[t] = state
-        chances, back = self.log_chance(states.reshape(-1, HIDDEN), words.ravel(), slopes)
-        back = back.reshape(states.shape)
-        # How the new state follows the inputs of the tanh and of both gates.
-        by_new = (1 - keep) * (1 - new * new)
-        by_keep = (old - new) * keep * (1 - keep)
-        by_reset = by_new * own * reset * (1 - reset)
-        follow = np.concatenate([by_keep, by_reset, by_new], axis=2)
-        through = np.concatenate([by_keep, by_reset, by_new * reset], axis=2)
-        carried, to_state = np.zeros_like(state), np.ascontiguousarray(p["state"].T)
-        for t in reversed(range(len(words))):
+        chances, back = self.log_chance(states.transpose(0, 2, 1).reshape(-1, HIDDEN), words.ravel(), slopes)
+        back = np.ascontiguousarray(back.reshape(steps, lanes, HIDDEN).transpose(0, 2, 1))
+        # How the new state follows the inputs of both gates and of the tanh.
+        follow = np.empty((steps, 3, HIDDEN, lanes), given.dtype)
+        follow[:, 0] = (old - new) * keep * (1 - keep)
+        follow[:, 2] = (1 - keep) * (1 - new * new)
+        follow[:, 1] = follow[:, 2] * own * reset * (1 - reset)
+        through = follow.copy()
+        through[:, 2] *= reset
+        carried = np.zeros_like(state)
+        for t in reversed(range(steps)):
             slope = back[t] + carried
-            wide = np.tile(slope, 3)
-            follow[t] *= wide
-            through[t] *= wide
-            carried = slope * keep[t] + through[t] @ to_state
-            carried[first[t]] = 0
-        flat = follow.reshape(-1, 3 * HIDDEN)
-        by_state = old.reshape(-1, HIDDEN).T @ through.reshape(-1, 3 * HIDDEN)
-        slopes["state"] = (slice(None), by_state)
-        slopes["bias"] = (slice(None), flat.sum(axis=0))
-        slopes["input"] = (slice(None), embedded.reshape(-1, EMBEDDED).T @ flat)
+            follow[t] *= slope
+            through[t] *= slope
+            carried = slope * keep[t] + p["state"] @ through[t].reshape(-1, lanes)
+            carried[:, first[t]] = 0
+        follow, through = (x.reshape(steps, -1, lanes) for x in (follow, through))
+        slopes["state"] = (slice(None), (old @ through.transpose(0, 2, 1)).sum(axis=0))
+        slopes["bias"] = (slice(None), follow.sum(axis=2).sum(axis=0))
+        slopes["input"] = (slice(None), (embedded @ follow.transpose(0, 2, 1)).sum(axis=0))
         given_words = before.ravel()
-        order = np.argsort(given_words, kind="stable")
-        rows, begins = np.unique(given_words[order], return_index=True)
-        slopes["embed"] = (rows, np.add.reduceat((flat @ p["input"].T)[order], begins))
+        rows = np.flatnonzero(np.bincount(given_words))
+        by_word = (p["input"] @ follow).transpose(1, 0, 2).reshape(EMBEDDED, -1)
+        slopes["embed"] = (rows, np.stack([np.bincount(given_words, x)[rows] for x in by_word], axis=1).astype(given.dtype))
+        state = state.T
         return -float(chances.sum()), slopes, state
 
     def train(self, parts: Iterable[tuple[np.ndarray, np.ndarray]], round_no: int = 0, rounds: int = 1) -> int:
@@ -235,7 +250,8 @@ class RecurrentModel:
             lane = [np.resize(x, lanes * steps).reshape(lanes, steps).T for x in (before, words, first)]
             state = np.zeros((lanes, HIDDEN), np.float32)
             for at in range(0, steps, STEPS):
-                _, slopes, state = self.window_slopes(*(x[at:at + STEPS] for x in lane), state)
+                window = [np.ascontiguousarray(x[at:at + STEPS]) for x in lane]
+                _, slopes, state = self.window_slopes(*window, state)
                 turn += 1
                 size = RATE * (1 - (round_no + at / steps) / rounds) * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn)
                 for name, (rows, slope) in slopes.items():
@@ -259,7 +275,7 @@ class RecurrentModel:
         """Log probability of each document; ``words`` holds them one after another."""
         order, steps = side_by_side(lengths)
         given = self.p["embed"] @ self.p["input"] + self.p["bias"]
-        state = np.zeros((len(order), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(order)), np.float32)
         total = np.zeros(len(order))
         states, targets, size = [], [], 0
 
@@ -271,9 +287,9 @@ class RecurrentModel:
 
         before = np.full(len(order), len(given) - 1)
         for at in steps:
-            state = self.step(given[before[:len(at)]], state[:len(at)])[0]
+            state = self.step(given[before[:len(at)]].T, state[:, :len(at)])[0]
             before = words[at]
-            states.append(state)
+            states.append(state.T)
             targets.append(before)
             size += len(at)
             if size >= WINDOW_WORDS:
