@@ -59,12 +59,6 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, store: ListingStore,
     return reports
 
 
-def _replace_result(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def link_first_sightings(spark: SparkSession, landing_dir: str, stored_links: DataFrame,
                          checkpoint_dir: str, output_dir: str) -> DataFrame:
     """First sighting of every listing link not already in the clean table.
@@ -100,19 +94,22 @@ def link_first_sightings(spark: SparkSession, landing_dir: str, stored_links: Da
 def running_page_yield(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
                        output_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-page listing counts kept up to date as files land: each card id is
-    counted once (re-delivered copies and late rows add nothing), and the
-    counts live in the checkpoint."""
+    counted once (re-delivered copies and late rows add nothing).
+
+    The ids counted so far live in the checkpoint. Each batch writes what it adds
+    to its pages into a folder of its own that a retry overwrites, so a restart
+    neither loses nor repeats counts. Returns the sum for every page."""
     cards = card_ops.filter_listing_links(
         card_ops.skip_bad_cards(card_stream(spark, landing_dir, max_files_per_trigger))
     )
-    counts = (
-        cards.select("card_id", "category", "page_no")
-        .dropDuplicates(["card_id"])
-        .groupBy("category", "page_no")
-        .agg(F.count(F.lit(1)).alias("listings"))
-    )
-    _run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(_replace_result(output_dir)),
-        checkpoint_dir,
-    )
-    return read_written(spark, output_dir, "category string, page_no int, listings long")
+    fresh = cards.select("card_id", "category", "page_no").dropDuplicates(["card_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("category", "page_no").agg(F.count(F.lit(1)).alias("listings"))
+        # Counts are small, so as many files as cores are enough.
+        counts.coalesce(spark.sparkContext.defaultParallelism) \
+            .write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+    _run_available(fresh.writeStream.foreachBatch(write), checkpoint_dir)
+    written = read_written(spark, output_dir, "category string, page_no int, listings long, batch long")
+    return written.groupBy("category", "page_no").agg(F.sum("listings").alias("listings"))

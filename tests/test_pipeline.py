@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from immoflow import schemas
 from immoflow.operators import cleaning
 from immoflow.operators.typed import type_listings
 from immoflow.plans import daily, jobs
@@ -189,6 +190,28 @@ def test_stream_page_yield_equals_batch(spark, sf0001):
     assert_same_rows(rows_of(streamed), rows_of(jobs.page_yield(spark, sf0001)))
 
 
+def test_page_counts_survive_restarts_and_retries(spark, tmp_path):
+    """Made-up cards: the second arrival delivers half of the first again."""
+    def land(ids):
+        made = [{"card_id": i, "category": "Maison", "page_no": i % 2, "href": f"/vi/{i}.htm", "card_text": "x"} for i in ids]
+        spark.createDataFrame([tuple(r.get(f.name) for f in schemas.LISTING_CARDS) for r in made],
+                              schemas.LISTING_CARDS).write.mode("append").parquet(f"{tmp_path}/landing")
+
+    def run():
+        return rows_of(ingest.running_page_yield(spark, *(f"{tmp_path}/{d}" for d in ("landing", "state", "out"))))
+
+    land(range(20))
+    assert_same_rows(run(), [("Maison", 0, 10), ("Maison", 1, 10)])
+    land(range(10, 26))
+    assert_same_rows(run(), [("Maison", 0, 13), ("Maison", 1, 13)])
+    # A batch that was written but not committed is done again.
+    for name in ("1", ".1.crc"):
+        (tmp_path / "state/commits" / name).unlink()
+    assert_same_rows(run(), [("Maison", 0, 13), ("Maison", 1, 13)])
+    # Only card ids are looked up in every batch, not the counts of all pages.
+    assert [d.name for d in (tmp_path / "state/state").iterdir() if d.name.isdigit()] == ["0"]
+
+
 def test_stream_link_first_sightings(spark, sf0001):
     root = _folder()
     _land(spark, sf0001, f"{root}/landing", F.lit(True))
