@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +46,15 @@ CACHED_WORDS = 1 << 10  # whose chances of all classes fit a core's cache
 RESULT = ("doc_id long, marked boolean, n_tokens long, n_known long, base_score double, score double")
 
 
-def words_of(text: str) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case, then the end mark."""
-    return [*text.encode("utf-8").lower().split(), END]
+def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words between ASCII white space, A-Z in lower case, then the end mark, of
+    one text after another, and how many each text has."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # White space at the end leaves an empty piece behind it, as an empty text does.
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, " ", "")))
+    found = words.flatten().dictionary_encode()
+    listed = pc.if_else(pc.equal(found.dictionary, ""), END.decode(), found.dictionary)
+    return pa.DictionaryArray.from_arrays(found.indices, listed), pc.list_value_length(words).to_numpy()
 
 
 @dataclass
@@ -68,10 +75,15 @@ class Vocabulary:
     def classes(self) -> int:
         return -(-len(self.frequent) // self.class_words)
 
-    def number(self, words: list[bytes]) -> np.ndarray:
+    def number(self, words: pa.Array) -> np.ndarray:
         """Frequent words keep their number; others get one per ending after those."""
-        first = self.classes * self.class_words
-        return np.array([self.frequent.get(w, first + w[-1] % ENDINGS) for w in words], np.int32)
+        numbers = np.fromiter(self.frequent.values(), np.int32, len(self.frequent))
+        found = pc.index_in(words, pa.array(self.frequent, words.type))
+        last = np.frombuffer(pc.binary_slice(words, -1).buffers()[2], np.uint8, len(words))
+        result = self.classes * self.class_words + (last % ENDINGS).astype(np.int32)
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        result[known] = numbers[found.drop_null().to_numpy()]
+        return result
 
     def share_of_ending(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log probability of each word among those of its ending; 0 if frequent."""
@@ -194,7 +206,8 @@ class RecurrentModel:
         begin a document, where the state starts anew."""
         p, slopes = self.p, {}
         embedded = p["embed"][before].transpose(0, 2, 1)
-        given = p["input"].T @ embedded + p["bias"][:, None]
+        given = p["input"].T @ embedded
+        given += p["bias"][:, None]
         steps, lanes = before.shape
         state = state.T
         states, old, keep, reset, new, own = kept = np.empty((6, steps, HIDDEN, lanes), given.dtype)
@@ -300,12 +313,20 @@ class RecurrentModel:
         return total
 
 
-def _marked_words(block: dict, words: Vocabulary, round_no: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def _block(rows: pa.RecordBatch | pa.Table, i: int, words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lengths of the documents of a block, the places of their words, and the
+    numbers of its distinct words."""
+    lengths = rows["lengths"][i].values.to_numpy()
+    return lengths, unpack(rows["places"][i].as_py(), int(lengths.sum())), words.number(rows["words"][i].values)
+
+
+def _marked_words(rows: pa.RecordBatch, i: int, words: Vocabulary, round_no: int,
+                  rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers and lengths of the documents of a block to learn from in a round."""
-    lengths, marked = np.array(block["lengths"], np.int64), np.array(block["marked"], bool)
-    marked &= np.arange(len(marked)) % rounds == round_no
-    places = unpack(block["places"], int(lengths.sum()))[np.repeat(marked, lengths)]
-    return words.number(block["words"])[places], lengths[marked]
+    lengths, places, numbers = _block(rows, i, words)
+    marked = pc.fill_null(rows["marked"][i].values, False).to_numpy(zero_copy_only=False)
+    marked = marked & (np.arange(len(marked)) % rounds == round_no)
+    return numbers[places[np.repeat(marked, lengths)]], lengths[marked]
 
 
 def train_on_blocks(blocks: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple[RecurrentModel, int]:
@@ -315,8 +336,7 @@ def train_on_blocks(blocks: DataFrame, words: Vocabulary, rounds: int = ROUNDS)
     for round_no in range(rounds):
 
         def learn(batches: Iterator[pa.RecordBatch], model=model, round_no=round_no) -> Iterator[pa.RecordBatch]:
-            parts = (_marked_words(row, words, round_no, rounds) for batch in batches
-                     for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
+            parts = (_marked_words(batch, i, words, round_no, rounds) for batch in batches for i in range(len(batch)))
             size = model.train(parts, round_no, rounds)
             for name, weights in model.p.items() if size else ():
                 flat = weights.ravel().astype(np.float64) * size
@@ -343,16 +363,14 @@ def _score_block(model: RecurrentModel, words: Vocabulary, tokens: int, distinct
         order = np.argsort(counts.column("place").to_numpy())
         total = counts.column("total").to_numpy()[order]
         parts = []
-        for row in blocks.to_pylist():
-            lengths = np.array(row["lengths"], np.int64)
-            places = unpack(row["places"], int(lengths.sum()))
-            numbers = words.number(row["words"])
+        for i in range(len(blocks)):
+            lengths, places, numbers = _block(blocks, i, words)
             starts = np.cumsum(lengths) - lengths
             base = np.log10((total + 1) / (tokens + distinct + 1))
             rare = words.share_of_ending(numbers, total)
             chance = model.score(numbers[places], lengths) + np.add.reduceat(rare[places], starts)
             parts.append(pa.table({
-                "doc_id": pa.array(row["doc_ids"], pa.int64()), "marked": pa.array(row["marked"], pa.bool_()),
+                "doc_id": blocks["doc_ids"][i].values, "marked": blocks["marked"][i].values,
                 "n_tokens": lengths, "n_known": np.add.reduceat((total > 0)[places].astype(np.int64), starts),
                 "base_score": np.add.reduceat(base[places], starts), "score": chance / np.log(10),
             }))

@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,22 +92,52 @@ def cut_blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], Iterabl
     give_back()
 
 
-def write_blocks(docs: DataFrame, split: Callable[[str], Iterable], path: str,
+def _whole_texts(batches: Iterator[pa.RecordBatch], block_chars: int) -> Iterator[pa.Table]:
+    """Rows whose texts have about ``block_chars`` characters together, or one longer text."""
+    rows, chars = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = done = 0
+        while at < len(batch):
+            stop = min(int(np.searchsorted(ends, done + block_chars - chars)) + 1, len(batch))
+            rows.append(batch.slice(at, stop - at))
+            chars += int(ends[stop - 1]) - done
+            at, done = stop, int(ends[stop - 1])
+            if chars >= block_chars:
+                yield pa.Table.from_batches(rows)
+                rows, chars = [], 0
+    if rows:
+        yield pa.Table.from_batches(rows)
+
+
+def write_blocks(docs: DataFrame, split: Callable[[pa.Array], tuple[pa.DictionaryArray, np.ndarray]], path: str,
                  block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Write the blocks of (doc_id, marked, text) as a table at ``path``.
 
-    ``split`` gives the list of a text's words as bytes. ``counts`` holds how
-    often each word occurs in documents with ``marked``."""
+    ``split`` takes texts and gives their words, one text after another, and how
+    many each text has. NULL counts as an empty text. ``counts`` holds how often
+    each word occurs in documents with ``marked``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in cut_blocks(batches, split, block_chars):
-            own = np.repeat(np.array([m is True for m in block.marked], bool), block.lengths)
-            counts = np.bincount(block.places[own], minlength=len(block.words))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([value], kind) for value, kind in zip((
-                    block.number, block.doc_ids, block.marked, block.lengths, pack(block.places),
-                    block.words, counts), ARROW_SCHEMA.types, strict=True)
-            ], schema=ARROW_SCHEMA)
+        # Block numbers are unique among the partitions of the job.
+        for number, rows in enumerate(_whole_texts(batches, block_chars), TaskContext.get().partitionId() << 32):
+            words, lengths = split(pc.fill_null(rows["text"].combine_chunks(), ""))
+            places, size = words.indices.to_numpy(), len(words.dictionary)
+            order = np.argsort(-np.bincount(places, minlength=size), kind="stable")
+            rank = np.empty(size, np.int32)
+            rank[order] = np.arange(size, dtype=np.int32)
+            places = rank[places]
+            marked = pc.fill_null(rows["marked"].combine_chunks(), False).to_numpy(zero_copy_only=False)
+            counts = np.bincount(places[np.repeat(marked, lengths)], minlength=size)
+            lists = (rows["doc_id"].combine_chunks(), rows["marked"].combine_chunks(), pa.array(lengths, pa.int64()),
+                     words.dictionary.take(pa.array(order)).cast(pa.binary()), pa.array(counts, pa.int64()))
+            doc_ids, marks, lengths, listed, counts = (
+                pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number], pa.int64()), doc_ids, marks, lengths, pa.array([pack(places)], pa.binary()), listed, counts],
+                schema=ARROW_SCHEMA)
+            del rows, words, places, lists, listed
+        give_back()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("marked").cast("boolean"), "text")
     return materialize(rows.mapInArrow(cut, SCHEMA), path)
